@@ -9,11 +9,14 @@ to the function; the tests run it in DuckDB over the same tables and compare.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketpairs.operators import baskets as B
-from basketpairs.operators import daily, measures, quality, ranking
+from basketpairs.models import recommend
+from basketpairs.operators import daily, graph, itemsets, measures, quality, ranking, sampling, sketches
 from basketpairs.operators.pairs import co_purchase_counts, product_pairs, symmetric_counts
 from basketpairs.plans.jobs import co_purchase_table_job
 from basketpairs.plans.pair_table import PairCountTable, pair_count_changes
@@ -633,3 +636,127 @@ def orders_split_across_files(spark: SparkSession, tables_dir: str) -> DataFrame
 def valid_line_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases from the valid lines of the line table."""
     return valid_purchases(table_lines(table(spark, tables_dir, "purchase_lines")))
+
+
+# ---------------------------------------------------------------- estimates and samples
+
+
+def approx_orders_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, a HyperLogLog++ estimate of its distinct orders."""
+    return sketches.approx_orders_per_product(purchases(spark, tables_dir))
+
+
+def approx_daily_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, estimates of distinct orders and distinct products."""
+    return sketches.approx_daily_distinct(timed_purchases(spark, tables_dir))
+
+
+def approx_basket_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles 0.5, 0.9, 0.99 and 0.999 of the distinct products per order."""
+    return sketches.approx_basket_size_quantiles(purchases(spark, tables_dir))
+
+
+def approx_pair_counts_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This quarter's counts for the earlier run's pairs, looked up in a count-min sketch."""
+    pairs = prior_counts(spark, tables_dir).select("product1_id", "product2_id")
+    return sketches.approx_pair_counts_sketch(purchases(spark, tables_dir), pairs)
+
+
+APPROX_HEAVY_PAIRS_SQL = (
+    PAIR_COUNTS_CTE
+    + """SELECT product1_id, product2_id, co_purchase_count AS estimated_count FROM counts
+WHERE co_purchase_count >= 0.0005 * (SELECT count(DISTINCT order_id) FROM items)"""
+)
+
+
+def approx_heavy_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs held by at least 0.05% of orders, found through a count-min sketch."""
+    return sketches.approx_heavy_pairs(purchases(spark, tables_dir))
+
+
+def minhash_similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products with similar order sets, by MinHash and LSH banding."""
+    return sketches.minhash_similar_products(purchases(spark, tables_dir))
+
+
+def sample_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable 10% sample of whole orders, every row of each chosen order."""
+    return sampling.sample_orders(raw_purchases(spark, tables_dir))
+
+
+def sampled_pair_counts_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair counts estimated from a 10% sample of whole orders, scaled by 10."""
+    return sampling.sampled_pair_counts_estimate(purchases(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- larger sets
+
+FREQUENT_TRIPLES_SQL = (
+    PAIR_COUNTS_CTE
+    + """SELECT a.product_id AS product1_id, b.product_id AS product2_id, c.product_id AS product3_id,
+       count(*) AS co_purchase_count
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN items c ON c.order_id = a.order_id AND b.product_id < c.product_id
+WHERE (a.product_id, b.product_id) IN (SELECT (product1_id, product2_id) FROM counts WHERE co_purchase_count >= 3)
+GROUP BY 1, 2, 3 HAVING count(*) >= 3"""
+)
+
+
+def frequent_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triples of products bought together in at least three orders."""
+    return itemsets.frequent_triples(purchases(spark, tables_dir), 3)
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All product sets held by at least 0.1% of orders (FP-growth)."""
+    return itemsets.frequent_itemsets(purchases(spark, tables_dir), 0.001)[0]
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules X -> y from the frequent sets, with confidence at least 0.1."""
+    sets, total = itemsets.frequent_itemsets(purchases(spark, tables_dir), 0.001)
+    return itemsets.association_rules(sets, total, 0.1)
+
+
+# ---------------------------------------------------------------- graph
+
+
+def product_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the graph of pairs sharing at least two orders."""
+    return graph.connected_components(graph.graph_edges(co_purchase_counts(purchases(spark, tables_dir)), 2))
+
+
+def product_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of products on the weighted co-purchase graph."""
+    return graph.pagerank(graph.graph_edges(co_purchase_counts(purchases(spark, tables_dir))))
+
+
+def product_triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, its degree and triangles in the graph of pairs sharing at least two orders."""
+    return graph.triangle_counts(graph.graph_edges(co_purchase_counts(purchases(spark, tables_dir)), 2))
+
+
+def product_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of products by weighted label propagation on the graph of pairs sharing two orders."""
+    return graph.label_propagation(graph.graph_edges(co_purchase_counts(purchases(spark, tables_dir)), 2))
+
+
+# ---------------------------------------------------------------- learned models
+
+COMPLETION_CUTOFF = dt.datetime(2026, 12, 1, tzinfo=dt.UTC)
+
+
+def als_product_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Implicit-feedback ALS factors of orders and products."""
+    return recommend.als_factors(purchases(spark, tables_dir))
+
+
+def basket_product_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word2Vec product vectors learned from baskets."""
+    return recommend.product_embeddings(purchases(spark, tables_dir))
+
+
+def basket_completion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten recommended products per December order, trained on earlier baskets."""
+    train, visible, _ = recommend.completion_split(timed_purchases(spark, tables_dir), COMPLETION_CUTOFF)
+    return recommend.recommend_completions(train, visible, 10)
