@@ -34,6 +34,7 @@ from basketpairs.sources.text import (
     valid_purchases,
     validate_lines,
 )
+from basketpairs.operators.scalars import one_row
 from basketpairs.workspace import new_work_folder
 
 
@@ -760,3 +761,26 @@ def basket_completion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten recommended products per December order, trained on earlier baskets."""
     train, visible, _ = recommend.completion_split(timed_purchases(spark, tables_dir), COMPLETION_CUTOFF)
     return recommend.recommend_completions(train, visible, 10)
+
+
+def basket_completion_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: test orders, and the hit rates of the completion model and of the popularity baseline."""
+    train, visible, held_out = recommend.completion_split(timed_purchases(spark, tables_dir), COMPLETION_CUTOFF)
+    model = recommend.hit_rate(recommend.recommend_completions(train, visible, 10), held_out)
+    baseline = recommend.hit_rate(recommend.popularity_baseline(train, visible, 10), held_out)
+    return one_row(
+        model.select("orders", F.col("hits").alias("model_hits"), F.col("hit_rate").alias("model_hit_rate")),
+        baseline.select(F.col("hits").alias("baseline_hits"), F.col("hit_rate").alias("baseline_hit_rate")),
+    )
+
+
+PAIR_COUNT_CHANGES_SUMMARY_SQL = (
+    "WITH changes AS (" + PAIR_COUNT_CHANGES_SQL.strip() + """)
+SELECT status, count(*) AS pairs, CAST(sum(change) AS BIGINT) AS total_change FROM changes GROUP BY status"""
+)
+
+
+def pair_count_changes_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per change status (new, gone, up, down, same): how many pairs and their summed change."""
+    changes = pair_count_changes_query(spark, tables_dir)
+    return changes.groupBy("status").agg(F.count("*").alias("pairs"), F.sum("change").cast("long").alias("total_change"))
