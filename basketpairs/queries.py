@@ -103,8 +103,7 @@ WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY order_id
 
 def partition_by_order_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order: its rows after hash-partitioning by order into 48 partitions, and how many partitions hold them."""
-    scattered = purchases(spark, tables_dir).repartition(7)
-    parted = B.partition_by_order(scattered, B.DEFAULT_ORDER_PARTITIONS)
+    parted = B.partition_by_order(purchases(spark, tables_dir), B.DEFAULT_ORDER_PARTITIONS)
     tagged = parted.withColumn("pid", F.spark_partition_id())
     return tagged.groupBy("order_id").agg(
         F.count("*").alias("n_rows"), F.count_distinct("pid").alias("n_partitions")
