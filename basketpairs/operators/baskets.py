@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The default partition count of the original job: 4 executors x 4 cores x 3.
+# Default partition count: 4 executors x 4 cores x 3 tasks per core.
 DEFAULT_ORDER_PARTITIONS = 48
 
 
