@@ -8,21 +8,21 @@ checking the third pair.  Wide baskets count in full, but only their
 frequent pairs take part, so the work follows the frequent pairs rather than
 k^3.
 
-Sets of any size use MLlib's FP-growth, which counts items, builds
-conditional FP-trees per item group on the executors and returns every
-frequent set.  Rules are derived from the frequent sets with joins, so each
-rule carries the exact order counts of its set, its antecedent and its
-consequent.
+Sets of any size are found level by level (Apriori) as joins of each
+order's frequent sets, so a very wide basket is handled by joins and
+aggregates spread over tasks rather than by one deep in-memory tree.  Rules
+are derived from the frequent sets with joins, so each rule carries the
+exact order counts of its set, its antecedent and its consequent.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketpairs.operators.baskets import canonical_baskets, distinct_items
-from basketpairs.operators.pairs import count_pairs, product_pairs
+from basketpairs.operators.baskets import distinct_items
+from basketpairs.operators.pairs import count_pairs, pairs_from_items, product_pairs
+from basketpairs.workspace import ensure_checkpoint_dir
 
 
 def frequent_triples(purchases: DataFrame, min_count: int = 3) -> DataFrame:
@@ -51,26 +51,50 @@ def min_order_count(total_orders: int, min_support: float) -> int:
     return max(1, -(-total_orders * scaled // 1_000_000))
 
 
-def frequent_itemsets(purchases: DataFrame, min_support: float = 0.001) -> tuple[DataFrame, int]:
+def frequent_itemsets(purchases: DataFrame, min_support: float = 0.001, max_size: int | None = None) -> tuple[DataFrame, int]:
     """Every product set held by at least ceil(min_support x orders) baskets, and the order total.
 
+    Level-wise (Apriori) over each order's frequent sets.  Level 1 counts
+    products; level 2 expands each order's frequent products into pairs with
+    the skew-aware pair expansion; level k joins an order's frequent
+    (k-1)-sets that share their first k-2 products.  Only occurrences of
+    frequent sets go on to the next level, so the work follows the output.
+    Each level is checkpointed, which keeps the plan short and the levels
+    recoverable.
+
     Returns `((items ARRAY<BIGINT> ascending, size INT, orders BIGINT), total_orders)`.
     """
-    baskets = canonical_baskets(distinct_items(purchases)).select(F.col("products").alias("items"))
-    total = baskets.count()
+    spark = purchases.sparkSession
+    ensure_checkpoint_dir(spark)
+    items = distinct_items(purchases)
+    total = items.select("order_id").distinct().count()
     threshold = min_order_count(total, min_support)
-    # FP-growth derives its own minimum as ceil(support x count); half an order
-    # below the threshold keeps it from rounding up past it.
-    model = FPGrowth(itemsCol="items", minSupport=max((threshold - 0.5) / total, 0.0) if total else 1.0).fit(baskets)
-    sets = model.freqItemsets.where(F.col("freq") >= threshold)
-    return (
-        sets.select(
-            F.sort_array("items").alias("items"),
-            F.size("items").alias("size"),
-            F.col("freq").cast("long").alias("orders"),
-        ),
-        total,
-    )
+    singles = items.groupBy("product_id").agg(F.count("*").alias("orders")).where(F.col("orders") >= threshold)
+    singles = singles.checkpoint(eager=True)
+    levels = [singles.select(F.array("product_id").alias("items"), F.lit(1).alias("size"), "orders")]
+    kept = items.join(singles.select("product_id"), "product_id", "left_semi")
+    occurrences = pairs_from_items(kept).select("order_id", F.array("product1_id", "product2_id").alias("items"))
+    size = 2
+    while max_size is None or size <= max_size:
+        counts = occurrences.groupBy("items").agg(F.count("*").alias("orders")).where(F.col("orders") >= threshold)
+        counts = counts.checkpoint(eager=True)
+        if counts.isEmpty():
+            break
+        levels.append(counts.select("items", F.lit(size).alias("size"), "orders"))
+        frequent = occurrences.join(counts.select("items"), "items", "left_semi").checkpoint(eager=True)
+        size += 1
+        head = F.slice("items", 1, size - 2)
+        a = frequent.select("order_id", head.alias("prefix"), F.element_at("items", -1).alias("x"))
+        b = frequent.select("order_id", head.alias("prefix"), F.element_at("items", -1).alias("y"))
+        occurrences = (
+            a.join(b, ["order_id", "prefix"])
+            .where(F.col("x") < F.col("y"))
+            .select("order_id", F.concat("prefix", F.array("x", "y")).alias("items"))
+        )
+    result = levels[0]
+    for level in levels[1:]:
+        result = result.unionByName(level)
+    return result.select("items", F.col("size").cast("int"), F.col("orders").cast("long")), total
 
 
 def association_rules(itemsets: DataFrame, total_orders: int, min_confidence: float = 0.1) -> DataFrame:

@@ -708,7 +708,7 @@ def frequent_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All product sets held by at least 0.1% of orders (FP-growth)."""
+    """All product sets held by at least 0.1% of orders (level-wise, as joins of frequent sets)."""
     return itemsets.frequent_itemsets(purchases(spark, tables_dir), 0.001)[0]
 
 
