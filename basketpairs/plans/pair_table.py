@@ -2,17 +2,20 @@
 
 Layout below the table folder:
 
-* `v000001/`, `v000002/`, ...: full Parquet versions of the table.
-* `_commits/v000001/`, ...: one small Parquet record per committed version
-  holding the batch id it merged.  A version counts only once its record
-  exists, and the record is written after the version itself, so a merge
-  stopped midway leaves an uncommitted version that readers ignore and the
-  next merge overwrites.
-
-Merging a batch whose id is already recorded changes nothing, so a batch
-replayed after a restart is never added twice.  Counts of disjoint sets of
-orders add, so a merge is a full outer join on the pair with the two counts
-summed.
+* `v000001/`, `v000002/`, ...: Parquet versions.  A `full` version holds the
+  whole table; a `delta` version holds only one batch's counts.
+* `_commits/v000001/`, ...: one small Parquet record per committed version:
+  its number, the batch id it merged and its kind.  A version counts only
+  once its record exists, and the record is written after the version
+  itself, so a merge stopped midway leaves an uncommitted version that
+  readers ignore and the next merge overwrites.
+
+The current table is the newest full version plus the deltas after it,
+summed per pair (counts of disjoint sets of orders add).  A merge therefore
+writes only its batch; every `compact_every` deltas the sum is written as a
+new full version, which keeps reads short.  Merging a batch whose id is
+already recorded changes nothing, so a batch replayed after a restart is
+never added twice.
 """
 
 from __future__ import annotations
@@ -46,19 +49,13 @@ def check_pair_counts(counts: DataFrame) -> None:
         raise PairTableError(f"pair stored twice: {repeated.first()}")
 
 
-def merge_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored counts plus batch counts, pair by pair; absent counts are 0."""
-    joined = stored.alias("s").join(batch.alias("b"), PAIR_KEY, "full_outer")
-    total = F.coalesce(F.col("s.co_purchase_count"), F.lit(0)) + F.coalesce(F.col("b.co_purchase_count"), F.lit(0))
-    return joined.select(*PAIR_KEY, total.cast("long").alias("co_purchase_count"))
-
-
 class PairCountTable:
     """A versioned pair-count table at `path` with a record of merged batches."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
@@ -66,36 +63,46 @@ class PairCountTable:
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/{_COMMITS}/v{version:06d}"
 
-    def _commits(self) -> DataFrame | None:
+    def _commits(self) -> list[tuple[int, str, str]]:
+        """`(version, batch_id, kind)` of every committed version, oldest first (one row per version)."""
         if not list_folder(self.spark, f"{self.path}/{_COMMITS}"):
-            return None
-        return self.spark.read.parquet(f"{self.path}/{_COMMITS}/*")
+            return []
+        rows = self.spark.read.parquet(f"{self.path}/{_COMMITS}/*").collect()
+        return sorted((r.version, r.batch_id, r.kind) for r in rows)
 
     def version(self) -> int:
         """The newest committed version, 0 when the table is empty."""
         commits = self._commits()
-        if commits is None:
-            return 0
-        return int(commits.agg(F.max("version")).first()[0] or 0)
+        return commits[-1][0] if commits else 0
 
     def merged_batches(self) -> set[str]:
-        """Ids of the batches merged so far (one row per version, so this stays small)."""
-        commits = self._commits()
-        if commits is None:
-            return set()
-        return {r.batch_id for r in commits.select("batch_id").collect()}
+        """Ids of the batches merged so far."""
+        return {batch for _, batch, _ in self._commits()}
+
+    def _live_versions(self, commits: list[tuple[int, str, str]]) -> list[int]:
+        last_full = max(v for v, _, kind in commits if kind == "full")
+        return [v for v, _, _ in commits if v >= last_full]
 
     def read(self) -> DataFrame:
-        """The current table."""
-        version = self.version()
-        if version == 0:
+        """The current table: the newest full version plus the deltas after it."""
+        commits = self._commits()
+        if not commits:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        return self.spark.read.parquet(self._version_path(version))
-
-    def _commit(self, counts: DataFrame, batch_id: str) -> None:
+        live = self._live_versions(commits)
+        parts = [self.spark.read.parquet(self._version_path(v)) for v in live]
+        if len(parts) == 1:
+            return parts[0]
+        stacked = parts[0]
+        for part in parts[1:]:
+            stacked = stacked.unionByName(part)
+        return stacked.groupBy(*PAIR_KEY).agg(F.sum("co_purchase_count").cast("long").alias("co_purchase_count"))
+
+    def _commit(self, counts: DataFrame, batch_id: str, kind: str) -> None:
         version = self.version() + 1
-        counts.write.mode("overwrite").parquet(self._version_path(version))
-        record = self.spark.createDataFrame([(version, batch_id)], "version INT, batch_id STRING")
+        counts.select(*PAIR_KEY, F.col("co_purchase_count").cast("long")).write.mode("overwrite").parquet(
+            self._version_path(version)
+        )
+        record = self.spark.createDataFrame([(version, batch_id, kind)], "version INT, batch_id STRING, kind STRING")
         record.coalesce(1).write.mode("errorifexists").parquet(self._commit_path(version))
 
     def create(self, counts: DataFrame, batch_id: str = "initial") -> None:
@@ -103,17 +110,30 @@ class PairCountTable:
         if self.version() > 0 or path_exists(self.spark, self._version_path(1)):
             raise FileExistsError(f"table already exists: {self.path}")
         check_pair_counts(counts)
-        self._commit(counts.select(*PAIR_KEY, F.col("co_purchase_count").cast("long")), batch_id)
+        self._commit(counts, batch_id, "full")
 
     def merge(self, batch_counts: DataFrame, batch_id: str) -> bool:
-        """Add a batch of counts for orders not yet counted; False when the batch was merged before."""
-        if batch_id in self.merged_batches():
+        """Add a batch of counts for orders not yet counted; False when the batch was merged before.
+
+        The batch is checked against the table's rules; since it only adds
+        positive counts to ordered pairs, the table keeps them.  The whole
+        table is checked again at each compaction.
+        """
+        commits = self._commits()
+        if batch_id in {batch for _, batch, _ in commits}:
             return False
-        stored = self.read()
-        check_pair_counts(stored)
-        self._commit(merge_counts(stored, batch_counts), batch_id)
+        check_pair_counts(batch_counts)
+        self._commit(batch_counts, batch_id, "delta")
+        if len(self._live_versions(commits)) >= self.compact_every:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Write the current table as a new full version, after checking its rules."""
+        current = self.read()
+        check_pair_counts(current)
+        self._commit(current, f"compaction-{self.version() + 1}", "full")
+
 
 def pair_count_changes(prior: DataFrame, current: DataFrame) -> DataFrame:
     """Pair by pair: prior and current counts, their change, and new/gone/up/down/same."""

@@ -73,6 +73,18 @@ def test_replayed_batch_is_not_added_twice(spark, workdir):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 2, 4), (2, 3, 1)]
 
 
+def test_deltas_and_compaction_keep_the_sum(spark, workdir):
+    table = PairCountTable(spark, f"{workdir}/table", compact_every=3)
+    table.create(spark.createDataFrame([(1, 2, 3)], "product1_id LONG, product2_id LONG, co_purchase_count LONG"))
+    for i in range(7):
+        batch = spark.createDataFrame([(1, 2, 1), (i + 2, i + 3, 1)], "product1_id LONG, product2_id LONG, co_purchase_count LONG")
+        assert table.merge(batch, f"b{i}")
+    got = sorted(tuple(r) for r in table.read().collect())
+    assert got == sorted([(1, 2, 10)] + [(i + 2, i + 3, 1) for i in range(7) if i != 0] + [(2, 3, 1)])
+    kinds = [k for _, _, k in table._commits()]
+    assert kinds.count("full") >= 3
+
+
 def test_stored_table_rules_are_checked(spark, workdir):
     bad = spark.createDataFrame([(2, 1, 3)], "product1_id LONG, product2_id LONG, co_purchase_count LONG")
     try:
