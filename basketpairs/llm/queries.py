@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketpairs.llm import decontaminate, mixing, pii, quality, simhash
+from basketpairs.llm import brown_lm, decontaminate, langid, mixing, pii, quality, simhash, suffix_array, suffix_tree, toxicity
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +54,43 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontaminate.contamination(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     digest = F.sha2(F.array_join("item_ids", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _held_out(every: int, remainder: int) -> Column:
+    """True for the documents that models don't learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % every == remainder
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of four fifths of the documents."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text", "lang")
+    learned = docs.where(~_held_out(5, 0))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
+    scores = toxicity.toxicity_scores(docs, learned.join(labels, "doc_id"), learned)
+    return scores.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of them."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text", "lang")
+    found = langid.identify_language(docs, langid.language_profiles(docs.where(~_held_out(5, 0))))
+    return found.select("doc_id", _held_out(5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability under a class model learned from six sevenths of the documents."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    scores = brown_lm.score_texts(docs, docs.where(~_held_out(7, 2)))
+    return scores.withColumn("held_out", _held_out(7, 2)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without byte strings that occur elsewhere."""
+    left = suffix_array.remove_repeated_passages(_documents(spark, tables_dir))
+    return left.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_windows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of earlier documents."""
+    left = suffix_tree.remove_earlier_passages(_documents(spark, tables_dir))
+    return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
