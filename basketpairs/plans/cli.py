@@ -26,8 +26,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     start = time.perf_counter()
     co_purchase_job(session, input_path, output_path)
     elapsed = time.perf_counter() - start
-    print(f"Analysis completed in {elapsed * 1000:.0f}ms ({elapsed:.3f}s)")
-    print(f"Results saved to: {output_path}")
+    print(f"Counted all pairs in {elapsed:.1f} seconds")
+    print(f"Pair counts are in {output_path}")
     return 0
 
 

@@ -51,3 +51,25 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` from the root of its file system, also when it is given relative to the working folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hpath).toUri().getPath())
+
+
+def hidden_folders(spark: SparkSession, path: str) -> list[str]:
+    """All folders below `path`, at any depth, whose names start with `_` or `.`."""
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, waiting = [], [top] if fs.exists(top) else []
+    while waiting:
+        for status in fs.listStatus(waiting.pop()):
+            if status.isDirectory():
+                folder = status.getPath()
+                waiting.append(folder)
+                if str(folder.getName())[0] in "_.":
+                    found.append(str(folder.toString()))
+    return found

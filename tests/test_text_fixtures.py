@@ -20,7 +20,7 @@ from basketpairs.sources.tables import purchases_from
 from basketpairs.sources.text import parse_order_lines, scan_numbered_lines, scan_order_lines
 
 ACCEPTED = {
-    "sample": ("1,12\n1,14\n2,8\n2,12\n2,14\n3,8\n3,12\n3,14\n3,16", "8,12,2 8,14,2 8,16,1 12,14,3 12,16,1 14,16,1"),
+    "three_orders": ("7,40\n7,41\n8,41\n8,42\n8,40\n9,42\n9,41", "40,41,2 40,42,1 41,42,2"),
     "repeats": ("1,5\n1,5\n1,6\n1,6\n", "5,6,1"),
     "mirrored": ("1,5\n1,6\n2,6\n2,5\n", "5,6,2"),
     "numeric_order": ("1,100\n1,9\n1,10\n", "9,10,1 9,100,1 10,100,1"),
@@ -143,7 +143,7 @@ def test_cli_usage_and_run(spark, workdir, capsys):
     _write(f"{workdir}/in", "a.csv", "1,5\n1,6\n")
     assert main([f"{workdir}/in", f"{workdir}/out"], spark=spark) == 0
     printed = capsys.readouterr().out
-    assert "completed in" in printed and f"{workdir}/out" in printed
+    assert "seconds" in printed and f"{workdir}/out" in printed
 
 
 def test_tolerant_job_quarantines_with_line_numbers(spark, workdir):
@@ -177,3 +177,11 @@ def test_text_counts_match_table_counts(spark, workdir):
     _write(f"{workdir}/in", "a.csv", "1,5\n1,6\n2,5\n2,6\n2,7\n")
     from_text = {tuple(r) for r in text_pair_counts(spark, f"{workdir}/in").collect()}
     assert from_text == {(5, 6, 2), (5, 7, 1), (6, 7, 1)}
+
+
+def test_visible_files_below_hidden_folders_are_read(spark, workdir):
+    for folder, name, text in (("in/_old/.x", "v.csv", "1,2\n"), ("in", "_day=1.csv", "3,4\n"), ("in/a+b", "my file.csv", "5,6\n"), ("in/_old", "_m.csv", "7,8\n")):
+        _write(f"{workdir}/{folder}", name, text)
+    assert sorted(r["line"] for r in scan_order_lines(spark, f"{workdir}/in").collect()) == ["1,2", "5,6"]
+    numbered = scan_numbered_lines(spark, os.path.relpath(f"{workdir}/in"))
+    assert sorted(tuple(r) for r in numbered.collect()) == [("_old/.x/v.csv", 1, "1,2"), ("a+b/my file.csv", 1, "5,6")]
