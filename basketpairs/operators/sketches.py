@@ -134,24 +134,20 @@ def approx_pair_counts_sketch(
     return cms.estimate(sketch, pairs.select(*PAIR_COLUMNS))
 
 
-def approx_heavy_pairs(purchases: DataFrame, fraction: float = 0.0005, epsilon: float = 0.00005) -> DataFrame:
+def approx_heavy_pairs(purchases: DataFrame, fraction: float = 0.0005) -> DataFrame:
     """Pairs held by at least `fraction` of orders, with their order counts.
 
-    A sketch pass finds the pair occurrences whose estimate reaches the
-    threshold; only those are counted exactly.  The state is the sketch plus
-    the heavy pairs and the few pairs the sketch overestimates, and the exact
-    count removes every false positive.
+    Both products of such a pair are in at least as many orders themselves, so
+    only those products' pairs are expanded, once.  At most (products per
+    order) / `fraction` products remain, which bounds the counts kept.
     """
     items = distinct_items(purchases)
     total = items.agg(F.count_distinct("order_id").alias("total_orders"))
-    occurrences = product_pairs(purchases).select(*PAIR_COLUMNS)
-    cms = CountMinSketch(epsilon, 0.001)
-    sketch = cms.build(occurrences)
-    threshold = F.lit(fraction) * F.col("total_orders")
-    flagged = with_scalars(cms.estimate(sketch, occurrences, "sketch_count"), total)
-    candidates = flagged.where(F.col("sketch_count") >= threshold).select(*PAIR_COLUMNS)
-    exact = with_scalars(count_pairs(candidates), total)
-    return exact.where(F.col("co_purchase_count") >= threshold).select(
+    enough = lambda count: F.col(count) >= F.lit(fraction) * F.col("total_orders")
+    orders = items.groupBy("product_id").agg(F.count("*").alias("orders"))
+    frequent = with_scalars(orders, total).where(enough("orders")).select("product_id")
+    counts = count_pairs(product_pairs(items.join(frequent, "product_id", "left_semi")))
+    return with_scalars(counts, total).where(enough("co_purchase_count")).select(
         *PAIR_COLUMNS, F.col("co_purchase_count").alias("estimated_count")
     )
 

@@ -31,7 +31,6 @@ from basketpairs.sources.text import (
     parse_order_lines,
     quarantine_lines,
     table_lines,
-    valid_purchases,
     validate_lines,
 )
 from basketpairs.operators.scalars import one_row
@@ -633,11 +632,6 @@ def orders_split_across_files(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def valid_line_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases from the valid lines of the line table."""
-    return valid_purchases(table_lines(table(spark, tables_dir, "purchase_lines")))
-
-
 # ---------------------------------------------------------------- estimates and samples
 
 

@@ -79,7 +79,7 @@ def test_pairs_are_oriented_and_unique_per_order(spark):
 def test_top_k_matches_sorting_all_partners(spark):
     rows = _random_purchases(5)
     counts = co_purchase_counts(spark.createDataFrame(rows, "order_id LONG, product_id LONG"))
-    got = sorted(tuple(r) for r in top_k_partners(counts, 3, buckets=4).collect())
+    got = sorted(tuple(r) for r in top_k_partners(counts, 3).collect())
     sym = [tuple(r) for r in symmetric_counts(counts).collect()]
     want = []
     for p in {s[0] for s in sym}:
