@@ -37,10 +37,11 @@ class Cut:
     units: Callable[[bytes], tuple[np.ndarray, Callable[[int, int], bytes]]]
 
 
-def piece_bounds(units: np.ndarray, cut: Cut) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first window and last window of every piece of a text."""
+def _joined_bounds(texts: list[np.ndarray], cut: Cut) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    lengths = np.array([len(t) for t in texts])
+    units = np.concatenate(texts)
     if len(units) < cut.window:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     h = (units.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     size = 1
     while size < cut.gram:
@@ -54,11 +55,26 @@ def piece_bounds(units: np.ndarray, cut: Cut) -> tuple[np.ndarray, np.ndarray, n
         low = np.minimum(low[:-size], low[size:])
         size *= 2
     rest = grams - size
-    low = np.minimum(low[: len(low) - rest], low[rest:])
-    at = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    at = (np.minimum(low[: len(low) - rest], low[rest:]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    # Windows that reach into the next text belong to none.
+    begins, windows = np.cumsum(lengths) - lengths, np.maximum(lengths - cut.window + 1, 0)
+    owner = np.repeat(np.tile(np.array([1, 0]), len(texts)) * np.repeat(np.arange(1, len(texts) + 1), 2), np.stack([windows, lengths - windows], axis=1).reshape(-1))[: len(at)] - 1
+    first = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])]))
     last = np.concatenate([first[1:], [len(at)]]) - 1
-    return h[at[first]].view(np.int64), first, last
+    inside = owner[first] >= 0
+    first, last = first[inside], last[inside]
+    own = owner[first]
+    return own, h[at[first]].view(np.int64), first - begins[own], last - begins[own]
+
+
+def piece_bounds(texts: list[np.ndarray], cut: Cut, together: int = 1 << 16) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, key, first window and last window of every piece of some texts, given as units; short texts are worked on together."""
+    groups = np.cumsum([len(t) for t in texts]) // together
+    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
+    parts = [(a, _joined_bounds(texts[a:b], cut)) for a, b in zip(cuts, cuts[1:]) if a < b]
+    if not parts:
+        return (np.zeros(0, np.int64),) * 4
+    return np.concatenate([a + p[0] for a, p in parts]), *(np.concatenate([p[k] for _, p in parts]) for k in (1, 2, 3))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -70,7 +86,7 @@ def repeated_keys(docs: DataFrame, cut: Cut) -> np.ndarray | None:
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"key": np.concatenate([piece_bounds(cut.units(t)[0], cut)[0] for t in rows["text"]])})
+            yield pd.DataFrame({"key": piece_bounds([cut.units(t)[0] for t in rows["text"]], cut)[1]})
 
     repeated = stored(_texts(docs).select("text").mapInPandas(keys, "key long").groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
     bits = max(_BUCKET_BITS, 1 << int(16 * repeated.count()).bit_length())
@@ -92,20 +108,14 @@ def candidate_pieces(docs: DataFrame, cut: Cut) -> DataFrame:
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for rows in batches:
-            out: dict[str, list] = {"doc_id": [], "start": [], "key": [], "windows": [], "piece": []}
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                units, content = cut.units(text)
-                keys, first, last = piece_bounds(units, cut)
-                if known is not None:
-                    place = keys & (len(known) * 8 - 1)
-                    may = (known[place >> 3] >> (place & 7).astype(np.uint8) & 1) > 0
-                    keys, first, last = keys[may], first[may], last[may]
-                out["doc_id"] += [doc_id] * len(keys)
-                out["start"] += first.tolist()
-                out["key"] += keys.tolist()
-                out["windows"] += (last - first + 1).tolist()
-                out["piece"] += [content(a, b + cut.window) for a, b in zip(first.tolist(), last.tolist())]
-            yield pd.DataFrame(out)
+            cuts = [cut.units(t) for t in rows["text"]]
+            own, keys, first, last = piece_bounds([units for units, _ in cuts], cut)
+            if known is not None:
+                place = keys & (len(known) * 8 - 1)
+                may = (known[place >> 3] >> (place & 7).astype(np.uint8) & 1) > 0
+                own, keys, first, last = own[may], keys[may], first[may], last[may]
+            content = [cuts[k][1](a, b) for k, a, b in zip(own.tolist(), first.tolist(), (last + cut.window).tolist())]
+            yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[own], "start": first, "key": keys, "windows": last - first + 1, "piece": content})
 
     return _texts(docs).mapInPandas(pieces, "doc_id long, start long, key long, windows int, piece binary")
 

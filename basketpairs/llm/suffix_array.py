@@ -50,28 +50,35 @@ def suffix_order(x: np.ndarray) -> np.ndarray:
         done *= 2
 
 
-def common_prefixes(x: np.ndarray, order: np.ndarray, most: int, stride: int = 32) -> np.ndarray:
-    """How many symbols, up to `most`, each suffix shares with the one before it in `order`.
+def _eight(text: bytes, kind: str) -> np.ndarray:
+    """The eight bytes from each place of `text` on as one number, without copying; zeros follow the end."""
+    return np.ndarray((len(text),), kind, text + bytes(8), strides=(1,))
+
+
+def common_prefixes(text: bytes, room: np.ndarray, order: np.ndarray, most: int, stride: int = 32) -> np.ndarray:
+    """How many bytes, up to `most`, each suffix shares with the one before it in `order`; `room` is how far each may reach.
 
     By Kasai's rule a suffix shares at least as much as an earlier one, less the
     distance between them; so every `stride`-th suffix is compared from its
     start, and the others from what the rule guarantees.
     """
-    n = len(x)
+    n = len(room)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
-    padded = np.concatenate([x, np.arange(-1, -most - 2, -1)])
-    shared = np.zeros(n, np.int64)
+    eight, shared = _eight(text, "<u8"), np.zeros(n, np.int64)
 
     def extend(at: np.ndarray) -> None:
         at = at[before[at] >= 0]
+        limit, other, s = np.minimum(most, np.minimum(room[at], room[before[at]])), before[at], shared[at]
         while len(at):
-            near = np.minimum(n + most, at + shared[at]), np.minimum(n + most, before[at] + shared[at])
-            at = at[(padded[near[0]] == padded[near[1]]) & (near[0] < n) & (near[1] < n) & (shared[at] < most)]
-            shared[at] += 1
-
-    steps = np.arange(0, n, stride)
-    extend(steps)
+            differ = eight[np.minimum(at + s, n - 1)] ^ eight[np.minimum(other + s, n - 1)]
+            equal = np.bitwise_count((differ & -differ) - np.uint64(1)) // 8
+            s = np.minimum(s + equal, limit)
+            shared[at] = s
+            more = (equal == 8) & (s < limit)
+            at, limit, other, s = at[more], limit[more], other[more], s[more]
+
+    extend(np.arange(0, n, stride))
     rest = np.arange(n)
     rest = rest[rest % stride > 0]
     shared[rest] = np.where(before[rest] >= 0, np.maximum(0, shared[rest - rest % stride] - rest % stride), 0)
@@ -86,19 +93,19 @@ class Shard:
         sizes = np.array([len(p) for p in pieces])
         begins = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
         # Each piece ends with a symbol of its own, so no common prefix reaches beyond a piece.
-        x = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8).astype(np.int64)
+        text = b"\0".join([*pieces, b""])
+        x = np.frombuffer(text, np.uint8).astype(np.int64)
         x[begins + sizes] = 256 + np.arange(len(pieces))
         order = suffix_order(x)
         group = np.empty(len(x), np.int64)
-        group[order] = np.cumsum(common_prefixes(x, order, length) < length) - 1
+        group[order] = np.cumsum(common_prefixes(text, np.repeat(begins + sizes, sizes + 1) - np.arange(len(x)), order, length) < length) - 1
         strings = np.maximum(sizes - length + 1, 0)
         self.piece = np.repeat(np.arange(len(pieces)), strings)
         self.offset = np.arange(len(self.piece)) - np.repeat(np.cumsum(strings) - strings, strings)
         start = begins[self.piece] + self.offset
         _, first, self.string = np.unique(group[start], return_index=True, return_inverse=True)
         self.starts, self.length = start[first], length
-        byte = np.concatenate([np.minimum(x, 255), np.zeros(8, np.int64)]).astype(np.uint64)
-        self.eight = sum(byte[k : k + len(x)] << np.uint64(56 - 8 * k) for k in range(8))
+        self.eight = _eight(text, ">u8")
 
     def find(self, other: Shard, wanted: np.ndarray) -> np.ndarray:
         """Where the `wanted` strings of another shard are among this one's, or -1, by binary search."""
