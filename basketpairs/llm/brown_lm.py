@@ -13,7 +13,7 @@ to the tasks, as their number is bounded; all other words meet their counts in a
 join.
 
 Null texts count as empty: one end token.  Repeated rows are scored alike and
-count each time.  Without training texts every token has probability one half.
+count each time.  Without training texts every base score is 0.
 """
 
 from __future__ import annotations
@@ -45,44 +45,42 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def _ending_group(word: bytes) -> int:
-    return crc32(word[-3:]) % ENDING_GROUPS
-
-
 def _ending_group_column(word: str) -> Column:
     return (F.crc32(F.substring(F.col(word).cast("binary"), -3, 3)) % ENDING_GROUPS).cast("int")
 
 
-class Units:
-    """Numbers the head words first, then the ending groups."""
+class Numbered(dict):
+    """Numbers of listed words; any other word gets `first` plus its ending group."""
+
+    def __init__(self, listed: list[bytes], first: int):
+        super().__init__((w, i) for i, w in enumerate(listed))
+        self.first = first
 
-    def __init__(self, head: list[bytes]):
-        self.head = {w: i for i, w in enumerate(head)}
-        self.count = len(head) + ENDING_GROUPS
-        self.end = self.of([END.encode()])[0]
+    def __missing__(self, word: bytes) -> int:
+        return self.first + crc32(word[-3:]) % ENDING_GROUPS
 
     def of(self, tokens: list[bytes]) -> np.ndarray:
-        first, head = self.count - ENDING_GROUPS, self.head
-        return np.fromiter((head[w] if w in head else first + _ending_group(w) for w in tokens), np.int64, len(tokens))
+        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
 
 
-def unit_pairs(docs: DataFrame, units: Units) -> np.ndarray:
+def unit_pairs(docs: DataFrame, head: list[bytes]) -> np.ndarray:
     """How often each unit follows each other one in all texts; the matrix has a fixed size."""
+    count = len(head) + ENDING_GROUPS
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = np.zeros(units.count**2, np.int64)
+        units, pairs = Numbered(head, len(head)), np.zeros(count**2, np.int64)
         for rows in batches:
             for text in rows["text"]:
                 u = units.of([END.encode(), *text.lower().split(), END.encode()])
-                np.add.at(pairs, u[:-1] * units.count + u[1:], 1)
+                np.add.at(pairs, u[:-1] * count + u[1:], 1)
         seen = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": seen, "n": pairs[seen]})
 
     parts = docs.select(whole("text").cast("binary").alias("text")).mapInPandas(counted, "pair long, n long")
     total = parts.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    matrix = np.zeros(units.count**2)
+    matrix = np.zeros(count**2)
     matrix[total["pair"].to_numpy(np.int64)] = total["n"]
-    return matrix.reshape(units.count, units.count)
+    return matrix.reshape(count, count)
 
 
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
@@ -148,31 +146,35 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") * FREQUENT_SHARE >= total).orderBy(F.desc("n"), "word").toPandas()
     head = [w.encode() for w, n in zip(frequent["word"], frequent["n"]) if n * HEAD_SHARE >= total]
-    units = Units(head)
-    pairs = unit_pairs(training, units)
+    pairs = unit_pairs(training, head)
     own = exchange_classes(pairs)
     moves = transition_logs(pairs, own)
 
     groups = F.array(*(F.lit(int(c)) for c in own[-ENDING_GROUPS:]))
-    head_classes = docs.sparkSession.createDataFrame([(w.decode(), int(own[i])) for w, i in units.head.items()], "word string, own int")
+    head_classes = docs.sparkSession.createDataFrame([(w.decode(), int(c)) for w, c in zip(head, own)], "word string, own int")
     classed = counts.join(F.broadcast(head_classes), "word", "left").select("n", F.coalesce("own", groups[_ending_group_column("word")]).alias("own"))
     sizes = {r["own"]: (float(r["t"]), float(r["w"])) for r in classed.groupBy("own").agg(F.sum("n").alias("t"), F.count("*").alias("w")).collect()}
     tokens_in, words_in = (np.array([sizes.get(c, (0.0, 0.0))[k] for c in range(CLASSES)]) for k in (0, 1))
 
     scale = float(np.log10(total + distinct + 1))
-    known = {w.encode(): int(n) for w, n in zip(frequent["word"], frequent["n"])}
-    ready = {w: (np.log10(n + 1) - scale, np.log10((n - DISCOUNT) / tokens_in[own[units.of([w])[0]]])) for w, n in known.items()}
+    listed = [w.encode() for w in frequent["word"]]
+    # Classes, base scores and class scores of the frequent words, then of the ending groups, whose scores need the join.
+    classes = np.concatenate([own[Numbered(head, len(head)).of(listed)], own[-ENDING_GROUPS:]])
+    n = frequent["n"].to_numpy(np.float64)
+    ready = np.zeros((len(classes), 2))
+    ready[: len(n)] = np.stack([np.log10(n + 1) - scale, np.log10((n - DISCOUNT) / tokens_in[classes[: len(n)]])], axis=1)
 
     @F.pandas_udf("n_tokens long, n_ready long, base double, score double, rare array<binary>")
     def local(texts: pd.Series) -> pd.DataFrame:
-        out = []
+        numbers, out = Numbered(listed, len(listed)), []
+        start = classes[numbers[END.encode()]]
         for text in texts:
             tokens = [*text.lower().split(), END.encode()]
-            u = own[units.of(tokens)]
-            rare = [w for w in tokens if w not in ready]
-            sums = np.array([ready[w] for w in tokens if w in ready]).reshape(-1, 2).sum(axis=0)
-            steps = moves[np.concatenate([[own[units.end]], u[:-1]]), u].sum()
-            out.append((len(tokens), len(tokens) - len(rare), sums[0], sums[1] + steps, rare))
+            ids = numbers.of(tokens)
+            c = classes[ids]
+            rare = [tokens[i] for i in np.flatnonzero(ids >= len(listed)).tolist()]
+            base, score = ready[ids].sum(axis=0)
+            out.append((len(tokens), len(tokens) - len(rare), base, score + moves[np.concatenate([[start], c[:-1]]), c].sum(), rare))
         return pd.DataFrame(out, columns=["n_tokens", "n_ready", "base", "score", "rare"])
 
     parts = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), local(whole("text").cast("binary")).alias("s")).select("doc_id", "row", "s.*"), "text-parts")
