@@ -40,7 +40,8 @@ def memberships(docs: DataFrame, sources: list[str]) -> DataFrame:
     hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES)
     scaled = Normalizer(inputCol="counts", outputCol="features")
     features = lambda rows: scaled.transform(hashed.transform(rows.select("doc_id", "source", words(whole("text")).alias("words"))))
-    known = docs.where(F.col("source").isin(sources)).orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "source", "text").limit(TRAINING_DOCUMENTS)
+    chosen = docs.where(F.col("source").isin(sources)).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    known = docs.join(F.broadcast(chosen.distinct()), "doc_id").where(F.col("source").isin(sources))
     model = LogisticRegression(maxIter=15, regParam=0.01, family="multinomial", probabilityCol="chance").fit(
         features(known).withColumn("label", label.cast("double")).select("label", "features")
     )
