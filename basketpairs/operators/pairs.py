@@ -102,6 +102,23 @@ def pairs_from_items(
     return pairs_from_baskets(canonical_baskets(items, keys), keys, wide_basket, block_size)
 
 
+def pairs_with_new_items(items: DataFrame, keys: Sequence[str] = ("order_id",), block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Pairs `(keys..., product1_id, product2_id)` that new products form with each other and with earlier ones.
+
+    `items` holds whole baskets as `(keys..., product_id, is_new, n_products)`, `n_products` being the
+    basket's size.  Blocks of products meet as in a wide basket, so one large order is spread over tasks.
+    """
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("n_products") / F.lit(block_size))).cast("long")
+    placed = items.select(*keys, "product_id", "is_new", blocks.alias("blocks")).withColumn(
+        "block", bucket_hash("product_id", buckets=F.col("blocks"), seed=17)
+    )
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    new = placed.where("is_new").select(*keys, F.col("product_id").alias("new_id"), F.col("block").alias("block_a"), every_block.alias("block_b"))
+    other = placed.select(*keys, F.col("product_id").alias("other_id"), F.col("is_new").alias("both_new"), F.col("block").alias("block_b"), every_block.alias("block_a"))
+    joined = new.join(other.hint("merge"), [*keys, "block_a", "block_b"]).where(~F.col("both_new") | (F.col("new_id") < F.col("other_id")))
+    return joined.select(*keys, F.least("new_id", "other_id").alias("product1_id"), F.greatest("new_id", "other_id").alias("product2_id"))
+
+
 def product_pairs(
     purchases: DataFrame,
     keys: Sequence[str] = ("order_id",),

@@ -2,13 +2,16 @@
 
 Layout below the table folder:
 
-* `v000001/`, `v000002/`, ...: Parquet versions.  A `full` version holds the
-  whole table; a `delta` version holds only one batch's counts.
-* `_commits/v000001/`, ...: one small Parquet record per committed version:
-  its number, the batch id it merged and its kind.  A version counts only
-  once its record exists, and the record is written after the version
-  itself, so a merge stopped midway leaves an uncommitted version that
-  readers ignore and the next merge overwrites.
+* `versions/<name>/`: Parquet versions.  A `full` version holds the whole
+  table; a `delta` version holds only one batch's counts.
+* `_commits/<name>/`: one small Parquet record per committed version: its
+  number, the batch id it merged, its kind and its name.  The record is one
+  file, written after the version itself has been written and checked.
+
+Every attempt writes to folders with new names and nothing is ever replaced.
+A stop at any point therefore leaves at most a version without a record, or a
+record folder without its file; readers see neither, and the next attempt
+merges the batch as if it were the first.
 
 The current table is the newest full version plus the deltas after it,
 summed per pair (counts of disjoint sets of orders add).  A merge therefore
@@ -20,13 +23,17 @@ never added twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from basketpairs.workspace import list_folder, path_exists
+from basketpairs.workspace import list_folder
 
 PAIR_KEY = ["product1_id", "product2_id"]
-_COMMITS = "_commits"
+_COUNTS = "product1_id LONG, product2_id LONG, co_purchase_count LONG"
+_RECORD = "version INT, batch_id STRING, kind STRING, name STRING"
 
 
 class PairTableError(ValueError):
@@ -57,59 +64,52 @@ class PairCountTable:
         self.path = path.rstrip("/")
         self.compact_every = compact_every
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/{_COMMITS}/v{version:06d}"
-
-    def _commits(self) -> list[tuple[int, str, str]]:
-        """`(version, batch_id, kind)` of every committed version, oldest first (one row per version)."""
-        if not list_folder(self.spark, f"{self.path}/{_COMMITS}"):
+    def _commits(self) -> list[Row]:
+        """The record of every committed version, oldest first."""
+        records = f"{self.path}/_commits"
+        if not list_folder(self.spark, records):
             return []
-        rows = self.spark.read.parquet(f"{self.path}/{_COMMITS}/*").collect()
-        return sorted((r.version, r.batch_id, r.kind) for r in rows)
+        return sorted(self.spark.read.schema(_RECORD).parquet(f"{records}/*").collect(), key=lambda r: r.version)
 
     def version(self) -> int:
         """The newest committed version, 0 when the table is empty."""
         commits = self._commits()
-        return commits[-1][0] if commits else 0
+        return commits[-1].version if commits else 0
 
     def merged_batches(self) -> set[str]:
         """Ids of the batches merged so far."""
-        return {batch for _, batch, _ in self._commits()}
+        return {r.batch_id for r in self._commits()}
+
+    def _read_version(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_COUNTS).parquet(f"{self.path}/versions/{name}")
 
-    def _live_versions(self, commits: list[tuple[int, str, str]]) -> list[int]:
-        last_full = max(v for v, _, kind in commits if kind == "full")
-        return [v for v, _, _ in commits if v >= last_full]
+    def _live_versions(self, commits: list[Row]) -> list[str]:
+        last_full = max(r.version for r in commits if r.kind == "full")
+        return [r.name for r in commits if r.version >= last_full]
 
     def read(self) -> DataFrame:
         """The current table: the newest full version plus the deltas after it."""
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        live = self._live_versions(commits)
-        parts = [self.spark.read.parquet(self._version_path(v)) for v in live]
+        parts = [self._read_version(name) for name in self._live_versions(commits)]
         if len(parts) == 1:
             return parts[0]
-        stacked = parts[0]
-        for part in parts[1:]:
-            stacked = stacked.unionByName(part)
-        return stacked.groupBy(*PAIR_KEY).agg(F.sum("co_purchase_count").cast("long").alias("co_purchase_count"))
+        return reduce(DataFrame.unionByName, parts).groupBy(*PAIR_KEY).agg(F.sum("co_purchase_count").alias("co_purchase_count"))
 
     def _commit(self, counts: DataFrame, batch_id: str, kind: str) -> None:
+        """Write the counts once, check what was written, then record it."""
         version = self.version() + 1
-        counts.select(*PAIR_KEY, F.col("co_purchase_count").cast("long")).write.mode("overwrite").parquet(
-            self._version_path(version)
-        )
-        record = self.spark.createDataFrame([(version, batch_id, kind)], "version INT, batch_id STRING, kind STRING")
-        record.coalesce(1).write.mode("errorifexists").parquet(self._commit_path(version))
+        name = f"v{version:06d}-{uuid.uuid4().hex}"
+        counts.select(*PAIR_KEY, F.col("co_purchase_count").cast("long")).write.parquet(f"{self.path}/versions/{name}")
+        check_pair_counts(self._read_version(name))
+        record = self.spark.createDataFrame([(version, batch_id, kind, name)], _RECORD)
+        record.coalesce(1).write.parquet(f"{self.path}/_commits/{name}")
 
     def create(self, counts: DataFrame, batch_id: str = "initial") -> None:
         """Store the first version after checking its rules; refuse an existing table."""
-        if self.version() > 0 or path_exists(self.spark, self._version_path(1)):
+        if self.version() > 0:
             raise FileExistsError(f"table already exists: {self.path}")
-        check_pair_counts(counts)
         self._commit(counts, batch_id, "full")
 
     def merge(self, batch_counts: DataFrame, batch_id: str) -> bool:
@@ -120,9 +120,8 @@ class PairCountTable:
         table is checked again at each compaction.
         """
         commits = self._commits()
-        if batch_id in {batch for _, batch, _ in commits}:
+        if batch_id in {r.batch_id for r in commits}:
             return False
-        check_pair_counts(batch_counts)
         self._commit(batch_counts, batch_id, "delta")
         if len(self._live_versions(commits)) >= self.compact_every:
             self.compact()
@@ -130,9 +129,7 @@ class PairCountTable:
 
     def compact(self) -> None:
         """Write the current table as a new full version, after checking its rules."""
-        current = self.read()
-        check_pair_counts(current)
-        self._commit(current, f"compaction-{self.version() + 1}", "full")
+        self._commit(self.read(), f"compaction-{self.version() + 1}", "full")
 
 
 def pair_count_changes(prior: DataFrame, current: DataFrame) -> DataFrame:

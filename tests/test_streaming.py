@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from basketpairs.operators.pairs import co_purchase_counts
+from basketpairs.operators.pairs import co_purchase_counts, pairs_with_new_items
 from basketpairs.plans.pair_table import PairCountTable
 from basketpairs.streaming import jobs as S
 
@@ -81,10 +82,36 @@ def test_deltas_and_compaction_keep_the_sum(spark, workdir):
         assert table.merge(batch, f"b{i}")
     got = sorted(tuple(r) for r in table.read().collect())
     assert got == sorted([(1, 2, 10)] + [(i + 2, i + 3, 1) for i in range(7) if i != 0] + [(2, 3, 1)])
-    kinds = [k for _, _, k in table._commits()]
+    kinds = [r.kind for r in table._commits()]
     assert kinds.count("full") >= 3
 
 
+PAIR_COUNTS = "product1_id LONG, product2_id LONG, co_purchase_count LONG"
+
+
+@pytest.mark.parametrize("stop", ["before the record", "inside the record"])
+def test_stored_table_survives_a_stop(spark, workdir, monkeypatch, stop):
+    """A stop after the version is written, or while its record is, leaves a table that the next run completes."""
+    path = f"{workdir}/table"
+
+    def stopped(self, counts, batch_id, kind):
+        counts.write.parquet(f"{self.path}/versions/v-{batch_id}-unfinished")
+        if stop == "inside the record":
+            os.makedirs(f"{self.path}/_commits/v-{batch_id}-unfinished/_temporary/0")
+        raise InterruptedError
+
+    first, batch = spark.createDataFrame([(1, 2, 3)], PAIR_COUNTS), spark.createDataFrame([(1, 2, 1), (2, 3, 1)], PAIR_COUNTS)
+    for act in (lambda t: t.create(first), lambda t: t.merge(batch, "b1")):
+        with monkeypatch.context() as patched:
+            patched.setattr(PairCountTable, "_commit", stopped)
+            with pytest.raises(InterruptedError):
+                act(PairCountTable(spark, path))
+        act(PairCountTable(spark, path))
+    assert sorted(tuple(r) for r in PairCountTable(spark, path).read().collect()) == [(1, 2, 4), (2, 3, 1)]
+    with pytest.raises(FileExistsError):
+        PairCountTable(spark, path).create(first)
+
+
 def test_stored_table_rules_are_checked(spark, workdir):
     bad = spark.createDataFrame([(2, 1, 3)], "product1_id LONG, product2_id LONG, co_purchase_count LONG")
     try:
@@ -122,6 +149,53 @@ def test_stream_daily_counts_drop_late_rows(spark, workdir):
     assert got == [(day, 5, 6, 2), (day, 5, 7, 1), (day, 6, 7, 1), (day, 8, 9, 1)]
 
 
+def _arrive_and_run(spark, workdir, batches, start):
+    """Deliver each batch of rows in turn and run the job after each; yields after every run."""
+    inbox = f"{workdir}/inbox"
+    os.makedirs(inbox)
+    for i, rows in enumerate(batches):
+        _write_batch(spark, inbox, i, rows)
+        start(f"{inbox}/*")
+        yield i
+
+
+def test_sessions_are_held_back_then_emitted_then_revised(spark, workdir):
+    out, seen = f"{workdir}/sessions", []
+    # Made-up rows: a session, a row of another order an hour later, then a late row of the first session.
+    batches = [[(1, 5, 0, 1), (1, 6, 10, 11)], [(2, 5, 70, 71)], [(1, 7, 20, 75)]]
+    for _ in _arrive_and_run(spark, workdir, batches, lambda src: S.stream_order_sessions(spark, src, f"{workdir}/ck", out)):
+        seen.append(sorted((r.order_id, r.session_end, r.n_rows) for r in S.closed_sessions(spark, out).collect()))
+    assert seen == [[], [(1, _ts(10), 2)], [(1, _ts(20), 3)]]
+    assert S.current_sessions(spark, out).count() == 2
+
+
+def test_days_close_by_arrival_time_and_are_published_again(spark, workdir):
+    out, seen, day = f"{workdir}/daily", [], 24 * 60
+    batches = [
+        [(1, 5, 0, 1), (1, 6, 1, 2), (3, 5, day, day), (3, 6, day, day)],
+        [(2, 5, 3 * day, 3 * day)],  # arrives over two days after the first day's end
+        [(1, 7, 3 * day, 3 * day + 1)],  # widens the basket of a closed day
+        [(3, 7, day, 3 * day - 1), (4, 8, 4 * day, 4 * day)],
+        [(3, 8, -1, 10)],  # moves an order from a closed day to the day before
+    ]
+    for _ in _arrive_and_run(spark, workdir, batches, lambda src: S.stream_daily_pair_counts(spark, src, f"{workdir}/ck", out)):
+        total = {tuple(r) for r in S.daily_pair_counts_result(spark, out).collect()}
+        closed = {tuple(r) for r in S.closed_days(spark, out).collect()}
+        seen.append({d for d, *_ in closed})
+        assert closed == {r for r in total if r[0] in seen[-1]}
+    first = dt.date(2026, 10, 1)
+    assert seen[:4] == [set(), {first}, {first}, {first, first + dt.timedelta(days=1)}]
+
+
+def test_new_items_of_a_large_basket_pair_in_blocks(spark):
+    rows = [(1, p, p % 3 == 0, 40) for p in range(40)]
+    items = spark.createDataFrame(rows, "order_id LONG, product_id LONG, is_new BOOLEAN, n_products INT")
+    want = sorted((a, b) for a in range(40) for b in range(a + 1, 40) if a % 3 == 0 or b % 3 == 0)
+    for block_size in (7, 100):
+        got = pairs_with_new_items(items, block_size=block_size).select("product1_id", "product2_id").collect()
+        assert sorted(map(tuple, got)) == want
+
+
 def test_stream_top_pairs(spark, workdir):
     out = f"{workdir}/top"
     _run_in_two_parts(spark, workdir, lambda src: S.stream_top_pairs(spark, src, f"{workdir}/ck", out, n=2))
