@@ -18,7 +18,7 @@ from basketpairs.operators import baskets as B
 from basketpairs.models import recommend
 from basketpairs.operators import daily, graph, itemsets, measures, quality, ranking, sampling, sketches
 from basketpairs.operators.pairs import co_purchase_counts, product_pairs, symmetric_counts
-from basketpairs.plans.jobs import co_purchase_table_job
+from basketpairs.plans.jobs import co_purchase_table_job, store_checked_lines
 from basketpairs.plans.pair_table import PairCountTable, pair_count_changes
 from basketpairs.sinks.lines import (
     format_pair_lines,
@@ -29,7 +29,6 @@ from basketpairs.sinks.lines import (
 from basketpairs.sources.tables import lineitem_purchases, purchases_from
 from basketpairs.sources.text import (
     parse_order_lines,
-    quarantine_lines,
     table_lines,
     validate_lines,
 )
@@ -604,8 +603,9 @@ FROM verdict WHERE NOT ok"""
 
 
 def quarantine_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every refused line of the line table with the reason it was refused."""
-    return quarantine_lines(table_lines(table(spark, tables_dir, "purchase_lines")))
+    """Write the line table's valid purchases and, next to them, its refused lines with reasons; return the latter."""
+    output = new_work_folder(spark, "checked-lines")
+    return spark.read.parquet(store_checked_lines(table_lines(table(spark, tables_dir, "purchase_lines")), output))
 
 
 def parse_order_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -731,8 +731,8 @@ def product_triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Communities of products by weighted label propagation on the graph of pairs sharing two orders."""
-    return graph.label_propagation(graph.graph_edges(co_purchase_counts(purchases(spark, tables_dir)), 2))
+    """Communities of products that are bought together more than by chance."""
+    return graph.purchase_communities(purchases(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- learned models

@@ -91,6 +91,22 @@ def test_label_propagation_covers_every_node(spark):
     assert {got[v] for v in range(100, 111)}.isdisjoint({got[v] for v in range(40) if v in got})
 
 
+def test_communities_recover_planted_groups_around_a_hot_product(spark):
+    rng = random.Random(5)
+    rows = []
+    for order in range(1500):
+        group = order % 5  # products 10 g to 10 g + 7 are often bought together
+        basket = {10 * group + p for p in range(8) if rng.random() < 0.5} | {100 + rng.randrange(60)}
+        if rng.random() < 0.7:
+            basket.add(99)  # in most baskets
+        rows += [(order, p) for p in basket]
+    purchases = spark.createDataFrame(rows, "order_id LONG, product_id LONG")
+    got = {r.product_id: r.community_id for r in graph.purchase_communities(purchases).collect()}
+    assert set(got) == {p for _, p in rows}
+    groups = [{got[10 * g + p] for p in range(8)} for g in range(5)]
+    assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 5
+
+
 def _baskets(seed: int):
     rng = random.Random(seed)
     rows = []

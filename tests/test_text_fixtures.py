@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from basketpairs.operators.pairs import co_purchase_counts
-from basketpairs.plans.jobs import co_purchase_job, co_purchase_job_quarantine, text_pair_counts
+from basketpairs.plans.jobs import co_purchase_job, co_purchase_job_quarantine, store_checked_lines, text_pair_counts
 from basketpairs.plans.cli import main
 from basketpairs.sources.tables import purchases_from
 from basketpairs.sources.text import parse_order_lines, scan_numbered_lines, scan_order_lines
@@ -185,3 +185,12 @@ def test_visible_files_below_hidden_folders_are_read(spark, workdir):
     assert sorted(r["line"] for r in scan_order_lines(spark, f"{workdir}/in").collect()) == ["1,2", "5,6"]
     numbered = scan_numbered_lines(spark, os.path.relpath(f"{workdir}/in"))
     assert sorted(tuple(r) for r in numbered.collect()) == [("_old/.x/v.csv", 1, "1,2"), ("a+b/my file.csv", 1, "5,6")]
+
+
+def test_checked_lines_are_stored_side_by_side(spark, workdir):
+    # Made-up lines, two of them malformed.
+    rows = [("a.csv", 1, "1,5"), ("a.csv", 2, "1;6"), ("a.csv", 3, ""), ("b.csv", 1, "2,7")]
+    lines = spark.createDataFrame(rows, "src_file STRING, line_no LONG, line STRING")
+    quarantine = store_checked_lines(lines, f"{workdir}/checked")
+    assert sorted(map(tuple, spark.read.parquet(quarantine).collect())) == [("a.csv", 2, "1;6", "field_count"), ("a.csv", 3, "", "blank")]
+    assert sorted(map(tuple, spark.read.parquet(f"{workdir}/checked/purchases").collect())) == [("a.csv", 1, 1, 5), ("b.csv", 1, 2, 7)]
