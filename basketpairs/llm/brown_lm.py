@@ -18,6 +18,7 @@ count each time.  Without training texts every base score is 0.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -26,27 +27,44 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketpairs.llm.text import let, lower_ascii, stored, whole, words
+from basketpairs.llm.text import let, stored, whole
 
 #: The token at the end of each text; no word holds a line end.
-END = "\n"
+END = b"\n"
 HEAD_SHARE = 2_000
 #: Words with 1/FREQUENT_SHARE of all tokens are scored without a join.
-FREQUENT_SHARE = 50_000
+FREQUENT_SHARE = 500_000
 ENDING_GROUPS = 256
+#: Words whose counts or numbers a task keeps in memory at a time.
+WAITING_WORDS = 500_000
 CLASSES = 48
 DISCOUNT = 0.6
 MAX_SWEEPS = 20
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
-    """`(word, n)` over all tokens of `docs`, which has `text`; every text ends with the end token."""
-    tokens = docs.select(F.explode(F.concat(words(lower_ascii(whole("text"))), F.array(F.lit(END)))).alias("word"))
-    return tokens.groupBy("word").agg(F.count("*").alias("n"))
+    """`(word, n)` over all tokens of `docs`, which has `text`; every text ends with the end token.
+
+    Tasks add up their own texts first and pass on what they have whenever they hold `WAITING_WORDS` words.
+    """
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter[bytes] = Counter()
+        for rows in batches:
+            for text in rows["text"]:
+                seen.update(text.lower().split())
+                seen[END] += 1
+                if len(seen) >= WAITING_WORDS:
+                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+                    seen.clear()
+        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+
+    parts = docs.select(whole("text").cast("binary").alias("text")).mapInPandas(counted, "word binary, n long")
+    return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _ending_group_column(word: str) -> Column:
-    return (F.crc32(F.substring(F.col(word).cast("binary"), -3, 3)) % ENDING_GROUPS).cast("int")
+    return (F.crc32(F.substring(word, -3, 3)) % ENDING_GROUPS).cast("int")
 
 
 class Numbered(dict):
@@ -57,7 +75,10 @@ class Numbered(dict):
         self.first = first
 
     def __missing__(self, word: bytes) -> int:
-        return self.first + crc32(word[-3:]) % ENDING_GROUPS
+        number = self.first + crc32(word[-3:]) % ENDING_GROUPS
+        if len(self) < WAITING_WORDS:
+            self[word] = number
+        return number
 
     def of(self, tokens: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
@@ -71,7 +92,7 @@ def unit_pairs(docs: DataFrame, head: list[bytes]) -> np.ndarray:
         units, pairs = Numbered(head, len(head)), np.zeros(count**2, np.int64)
         for rows in batches:
             for text in rows["text"]:
-                u = units.of([END.encode(), *text.lower().split(), END.encode()])
+                u = units.of([END, *text.lower().split(), END])
                 np.add.at(pairs, u[:-1] * count + u[1:], 1)
         seen = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": seen, "n": pairs[seen]})
@@ -145,19 +166,19 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = stored(token_counts(training), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") * FREQUENT_SHARE >= total).orderBy(F.desc("n"), "word").toPandas()
-    head = [w.encode() for w, n in zip(frequent["word"], frequent["n"]) if n * HEAD_SHARE >= total]
+    head = [bytes(w) for w, n in zip(frequent["word"], frequent["n"]) if n * HEAD_SHARE >= total]
     pairs = unit_pairs(training, head)
     own = exchange_classes(pairs)
     moves = transition_logs(pairs, own)
 
     groups = F.array(*(F.lit(int(c)) for c in own[-ENDING_GROUPS:]))
-    head_classes = docs.sparkSession.createDataFrame([(w.decode(), int(c)) for w, c in zip(head, own)], "word string, own int")
+    head_classes = docs.sparkSession.createDataFrame([(w, int(c)) for w, c in zip(head, own)], "word binary, own int")
     classed = counts.join(F.broadcast(head_classes), "word", "left").select("n", F.coalesce("own", groups[_ending_group_column("word")]).alias("own"))
     sizes = {r["own"]: (float(r["t"]), float(r["w"])) for r in classed.groupBy("own").agg(F.sum("n").alias("t"), F.count("*").alias("w")).collect()}
     tokens_in, words_in = (np.array([sizes.get(c, (0.0, 0.0))[k] for c in range(CLASSES)]) for k in (0, 1))
 
     scale = float(np.log10(total + distinct + 1))
-    listed = [w.encode() for w in frequent["word"]]
+    listed = [bytes(w) for w in frequent["word"]]
     # Classes, base scores and class scores of the frequent words, then of the ending groups, whose scores need the join.
     classes = np.concatenate([own[Numbered(head, len(head)).of(listed)], own[-ENDING_GROUPS:]])
     n = frequent["n"].to_numpy(np.float64)
@@ -167,9 +188,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     @F.pandas_udf("n_tokens long, n_ready long, base double, score double, rare array<binary>")
     def local(texts: pd.Series) -> pd.DataFrame:
         numbers, out = Numbered(listed, len(listed)), []
-        start = classes[numbers[END.encode()]]
+        start = classes[numbers[END]]
         for text in texts:
-            tokens = [*text.lower().split(), END.encode()]
+            tokens = [*text.lower().split(), END]
             ids = numbers.of(tokens)
             c = classes[ids]
             rare = [tokens[i] for i in np.flatnonzero(ids >= len(listed)).tolist()]
@@ -178,7 +199,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         return pd.DataFrame(out, columns=["n_tokens", "n_ready", "base", "score", "rare"])
 
     parts = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), local(whole("text").cast("binary")).alias("s")).select("doc_id", "row", "s.*"), "text-parts")
-    rare = parts.select("row", F.explode("rare").alias("word")).withColumn("word", F.col("word").cast("string")).join(counts, "word", "left")
+    rare = parts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
     n, own_class = F.coalesce("n", F.lit(0)), groups[_ending_group_column("word")]
     of_class = lambda values: let(own_class, lambda c: F.get(F.array(*(F.lit(float(v)) for v in values)), c))
     sums = rare.select(
