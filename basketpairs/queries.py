@@ -2,7 +2,7 @@
 
 Each function takes a Spark session and the folder that holds the tables
 (`purchases.parquet`, `purchase_lines.parquet`, `pair_counts_prior.parquet`,
-`lineitem.parquet`) and returns a DataFrame without running it.  Where the
+`lineitem.parquet`, `products.parquet`) and returns a DataFrame without running it.  Where the
 result can be stated in SQL, a reference query named `<NAME>_SQL` sits next
 to the function; the tests run it in DuckDB over the same tables and compare.
 """
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from basketpairs.operators import baskets as B
 from basketpairs.models import recommend
-from basketpairs.operators import daily, graph, itemsets, measures, quality, ranking, sampling, sketches
+from basketpairs.operators import catalogue, daily, graph, itemsets, measures, quality, ranking, sampling, sketches
 from basketpairs.operators.pairs import co_purchase_counts, product_pairs, symmetric_counts
-from basketpairs.plans.jobs import co_purchase_table_job, store_checked_lines
+from basketpairs.plans.jobs import co_purchase_table_job, latest_finished_run, recommendation_table_job, store_checked_lines
 from basketpairs.plans.pair_table import PairCountTable, pair_count_changes
 from basketpairs.sinks.lines import (
     format_pair_lines,
@@ -777,3 +777,106 @@ def pair_count_changes_summary(spark: SparkSession, tables_dir: str) -> DataFram
     """Per change status (new, gone, up, down, same): how many pairs and their summed change."""
     changes = pair_count_changes_query(spark, tables_dir)
     return changes.groupBy("status").agg(F.count("*").alias("pairs"), F.sum("change").cast("long").alias("total_change"))
+
+
+# ---------------------------------------------------------------- suggestions and the product catalogue
+
+PRODUCT_PAIR_LIFT_TOP_K_SQL = (
+    PAIR_COUNTS_CTE
+    + """, sym AS (
+  SELECT product1_id AS product_id, product2_id AS partner_id, co_purchase_count FROM counts WHERE co_purchase_count >= 3
+  UNION ALL SELECT product2_id, product1_id, co_purchase_count FROM counts WHERE co_purchase_count >= 3),
+lifts AS (
+  SELECT s.*, co_purchase_count / q.orders AS part,
+         co_purchase_count * (SELECT count(DISTINCT order_id) FROM items) / (p.orders * q.orders) AS lift
+  FROM sym s JOIN n p ON p.product_id = s.product_id JOIN n q ON q.product_id = partner_id),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY part DESC, partner_id) AS INTEGER) AS rank FROM lifts)
+SELECT product_id, rank, partner_id, co_purchase_count, lift FROM ranked WHERE rank <= 10"""
+)
+
+
+def product_pair_lift_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, its ten partners by lift among pairs held by at least three orders."""
+    return ranking.top_partners_by_lift(purchases(spark, tables_dir))
+
+
+NEXT_PRODUCT_ADDED_SQL = """
+WITH firsts AS (
+  SELECT order_id, product_id, min(added_at) AS t FROM purchases
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
+steps AS (
+  SELECT product_id, lead(product_id) OVER (PARTITION BY order_id ORDER BY t, product_id) AS next_product_id FROM firsts)
+SELECT product_id, next_product_id, count(*) AS orders, count(*) / sum(count(*)) OVER (PARTITION BY product_id) AS share
+FROM steps WHERE next_product_id IS NOT NULL GROUP BY product_id, next_product_id
+"""
+
+
+def next_product_added(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which product goes into the cart right after another, and in how many orders."""
+    return ranking.next_products(timed_purchases(spark, tables_dir))
+
+
+CATEGORY_ASSOCIATION_RULES_SQL = """
+WITH kept AS (SELECT * FROM purchases WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+held AS (SELECT DISTINCT order_id, category FROM kept JOIN products USING (product_id) WHERE category IS NOT NULL),
+n AS (SELECT category, count(*) AS orders FROM held GROUP BY 1),
+total AS (SELECT count(DISTINCT order_id) AS orders FROM kept),
+both_held AS (
+  SELECT a.category AS antecedent, b.category AS consequent, count(*) AS orders
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.category <> b.category GROUP BY 1, 2)
+SELECT antecedent, consequent, r.orders, r.orders / total.orders AS support, r.orders / x.orders AS confidence,
+       r.orders * total.orders / (x.orders * y.orders) AS lift
+FROM both_held r JOIN n x ON x.category = antecedent JOIN n y ON y.category = consequent, total
+"""
+
+
+def category_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much likelier orders holding one product category are to hold another."""
+    return catalogue.category_rules(purchases(spark, tables_dir), table(spark, tables_dir, "products"))
+
+
+ATTACHED_BASKET_VALUE_SQL = """
+WITH priced AS (
+  SELECT DISTINCT order_id, product_id, coalesce(price_cents, 0) AS cents FROM purchases LEFT JOIN products USING (product_id)
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+others AS (SELECT product_id, sum(cents) OVER (PARTITION BY order_id) - cents AS cents FROM priced)
+SELECT product_id, count(*) AS orders, CAST(sum(cents) AS BIGINT) AS attached_cents, sum(cents) / count(*) AS mean_attached_cents
+FROM others GROUP BY product_id
+"""
+
+
+def attached_basket_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the value of everything else in the orders that hold it."""
+    return catalogue.attached_value(purchases(spark, tables_dir), table(spark, tables_dir, "products"))
+
+
+RECOMMENDATION_TABLE_JOB_SQL = """
+WITH items AS (
+  SELECT DISTINCT order_id, product_id FROM purchases SEMI JOIN products USING (product_id) WHERE order_id IS NOT NULL),
+entries AS (
+  SELECT a.product_id, b.product_id AS recommended_id, 'together' AS source, count(*) AS orders
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2
+  UNION ALL
+  SELECT p.product_id, q.product_id, 'category', s.orders
+  FROM products p JOIN products q ON p.category = q.category AND p.product_id <> q.product_id
+  JOIN (SELECT product_id, count(*) AS orders FROM items GROUP BY 1) s ON s.product_id = q.product_id
+  WHERE NOT EXISTS (SELECT 1 FROM items a JOIN items b USING (order_id) WHERE a.product_id = p.product_id AND b.product_id = q.product_id)),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY source DESC, orders DESC, recommended_id) AS INTEGER) AS rank
+  FROM entries)
+SELECT product_id, rank, recommended_id, source, orders FROM ranked WHERE rank <= 10
+"""
+
+
+def recommendation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stored table of ten recommendations per listed product and read it back."""
+    root = new_work_folder(spark, "recommendations")
+    recommendation_table_job(purchases(spark, tables_dir), table(spark, tables_dir, "products"), root)
+    return spark.read.parquet(latest_finished_run(spark, root))
+
+
+def community_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which product categories make up each community of products usually bought together."""
+    groups = graph.purchase_communities(purchases(spark, tables_dir))
+    return catalogue.categories_of_groups(groups, table(spark, tables_dir, "products"))

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("purchases", "purchase_lines", "pair_counts_prior", "lineitem")
+TABLES = ("purchases", "purchase_lines", "pair_counts_prior", "lineitem", "products")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from basketpairs.operators.pairs import co_purchase_counts
 from basketpairs.sources.tables import purchases_from
 
@@ -20,3 +23,33 @@ def test_flagship_plan(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     # The wide-basket block join is shuffled, never broadcast.
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_failed_recommendation_run_leaves_the_previous_table(spark, workdir):
+    from basketpairs.plans.jobs import latest_finished_run, recommendation_table_job
+
+    purchases = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (2, 12)], "order_id long, product_id long")
+    products = spark.createDataFrame([(10, "a", 5), (11, "a", 5), (12, None, 5), (13, "a", 5)], "product_id long, category string, price_cents long")
+    finished = recommendation_table_job(purchases, products, workdir)
+    rows = {(r["product_id"], r["rank"]): (r["recommended_id"], r["source"], r["orders"]) for r in spark.read.parquet(finished).collect()}
+    assert rows == {
+        (10, 1): (11, "together", 1),
+        (10, 2): (12, "together", 1),
+        (11, 1): (10, "together", 1),
+        (12, 1): (10, "together", 1),
+        (13, 1): (10, "category", 2),
+        (13, 2): (11, "category", 1),
+    }
+    broken = purchases.withColumn("product_id", F.when(F.col("order_id") < 2, F.col("product_id")).otherwise(F.raise_error(F.lit("unreadable")).cast("long")))
+    with pytest.raises(Exception, match="unreadable"):
+        recommendation_table_job(broken, products, workdir)
+    assert latest_finished_run(spark, workdir) == finished
+
+
+def test_categories_of_groups_cover_every_product(spark):
+    from basketpairs.operators.catalogue import categories_of_groups
+
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4)], "product_id long, community_id long")
+    products = spark.createDataFrame([(1, "a"), (2, "a"), (4, None)], "product_id long, category string")
+    rows = {(r["community_id"], r["category"]): (r["products"], round(r["share"], 6)) for r in categories_of_groups(groups, products).collect()}
+    assert rows == {(1, "a"): (2, 0.666667), (1, None): (1, 0.333333), (4, None): (1, 1.0)}
