@@ -1,16 +1,18 @@
 """Language-model scores from Brown word classes.
 
 The probability of a word is that of its class after the class before, times that
-of the word within its class.  Exchange clustering assigns the classes: each unit
-moves to the class that raises the likelihood of the corpus's class pairs most,
-until few units move.  Units are the most frequent words (those with at least
-1/`HEAD_SHARE` of all tokens, so at most `HEAD_SHARE` words) and, for all other
-words, groups by their last letters.
+of the word within its class.  Exchange clustering assigns a class to every word
+of the training texts, in two steps.  The most frequent words (those with at least
+1/`HEAD_SHARE` of all tokens, so at most `HEAD_SHARE` words) and groups of all
+others by their last letters are exchanged one by one in memory, which gives the
+classes to start from.  Then all words move at once, in rounds over the table of
+word pairs: each goes to the class that fits the classes of its neighbours best,
+until a round no longer raises what neighbouring classes tell about each other.
 
 Counts cover every training text.  Unseen words and class pairs get the mass that
-absolute discounting takes from the seen ones.  Counts of frequent words travel
-to the tasks, as their number is bounded; all other words meet their counts in a
-join.
+absolute discounting takes from the seen ones; an unseen word has the class of
+most words with its ending.  Counts and classes of frequent words travel to the
+tasks, as their number is bounded; all other words meet theirs in a join.
 
 Null texts count as empty: one end token.  Repeated rows are scored alike and
 count each time.  Without training texts every base score is 0.
@@ -27,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketpairs.llm.text import let, stored, whole
+from basketpairs.llm.text import stored, whole
 
 #: The token at the end of each text; no word holds a line end.
 END = b"\n"
@@ -40,14 +42,28 @@ WAITING_WORDS = 500_000
 CLASSES = 48
 DISCOUNT = 0.6
 MAX_SWEEPS = 20
+#: Rounds over all words end when the fit of the classes rises by less than this share.
+LEAST_GAIN = 0.01
+#: Tokens whose pairs a task adds up at a time.
+WAITING_TOKENS = 4_000_000
+
+
+def word_ids(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, by which pairs of words are kept."""
+    listed = np.empty(len(words), object)
+    listed[:] = words
+    return pd.util.hash_array(listed, categorize=False).view(np.int64)
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
-    """`(word, n)` over all tokens of `docs`, which has `text`; every text ends with the end token.
+    """`(word, id, n)` over all tokens of `docs`, which has `text`; every text ends with the end token.
 
     Tasks add up their own texts first and pass on what they have whenever they hold `WAITING_WORDS` words.
     """
 
+    def table(seen: Counter[bytes]) -> pd.DataFrame:
+        return pd.DataFrame({"word": list(seen), "id": word_ids(list(seen)), "n": list(seen.values())})
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[bytes] = Counter()
         for rows in batches:
@@ -55,12 +71,12 @@ def token_counts(docs: DataFrame) -> DataFrame:
                 seen.update(text.lower().split())
                 seen[END] += 1
                 if len(seen) >= WAITING_WORDS:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+                    yield table(seen)
                     seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+        yield table(seen)
 
-    parts = docs.select(whole("text").cast("binary").alias("text")).mapInPandas(counted, "word binary, n long")
-    return parts.groupBy("word").agg(F.sum("n").alias("n"))
+    parts = docs.select(whole("text").cast("binary").alias("text")).mapInPandas(counted, "word binary, id long, n long")
+    return parts.groupBy("word", "id").agg(F.sum("n").alias("n"))
 
 
 def _ending_group_column(word: str) -> Column:
@@ -141,11 +157,95 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     return own
 
 
-def transition_logs(pairs: np.ndarray, own: np.ndarray, classes: int = CLASSES) -> np.ndarray:
+class Places(dict):
+    """The place of each word in the order of first use."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        return place
+
+
+def word_pairs(docs: DataFrame) -> DataFrame:
+    """`(a, b, n)`: how often word `b` follows word `a`, by their ids; a pair has a row for each part of the texts that holds it."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places, parts, held = Places(), [], 0
+
+        def table() -> pd.DataFrame:
+            codes, n = np.unique(np.concatenate([*parts, np.zeros(0, np.int64)]), return_counts=True)
+            ids = word_ids(list(places))
+            return pd.DataFrame({"a": ids[codes >> 32], "b": ids[codes & 0xFFFFFFFF], "n": n})
+
+        for rows in batches:
+            for text in rows["text"]:
+                tokens = [END, *text.lower().split(), END]
+                at = np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
+                parts.append(at[:-1] << 32 | at[1:])
+                held += len(at)
+                if held >= WAITING_TOKENS or len(places) >= WAITING_WORDS:
+                    yield table()
+                    places, parts, held = Places(), [], 0
+        yield table()
+
+    return docs.select(whole("text").cast("binary").alias("text")).mapInPandas(counted, "a long, b long, n long")
+
+
+def neighbour_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """`(id, own, k, n)`: each word's class, and arrays of how often its neighbours have class `k`; those after it count from `CLASSES` on."""
+    side = lambda word, other, first: pairs.join(classes.select(F.col("id").alias(other), (F.col("own") + first).alias("k")).hint("shuffle_hash"), other).select(F.col(word).alias("id"), "k", "n")
+    counts = side("b", "a", 0).unionByName(side("a", "b", CLASSES)).groupBy("id", "k").agg(F.sum("n").alias("n"))
+    listed = counts.groupBy("id").agg(F.collect_list(F.struct("k", "n")).alias("near"))
+    return listed.join(classes, "id").select("id", "own", F.col("near.k").alias("k"), F.col("near.n").alias("n"))
+
+
+def class_pairs(near: DataFrame) -> np.ndarray:
+    """How often each class follows each other one."""
+    table = np.zeros((CLASSES, CLASSES))
+    each = near.select("own", F.explode(F.arrays_zip("k", "n")).alias("x")).where(F.col("x.k") < CLASSES)
+    for before, own, n in each.groupBy("x.k", "own").agg(F.sum("x.n")).collect():
+        table[before, own] = n
+    return table
+
+
+def class_fit(table: np.ndarray) -> float:
+    """What a class tells about the next one, summed over all tokens: the part of the likelihood that classes decide."""
+    f = lambda x: float((x * np.log(np.maximum(x, 1))).sum())
+    return f(table) - f(table.sum(axis=0)) - f(table.sum(axis=1)) + f(table.sum())
+
+
+def best_classes(near: DataFrame, table: np.ndarray) -> DataFrame:
+    """`(id, own)`: for each word the class that its neighbours' classes make likeliest."""
+    moves = transition_logs(table)
+    weights = np.vstack([moves - np.log10(table.sum(axis=0) + 1), moves.T])
+
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            seen = np.zeros((len(rows), 2 * CLASSES))
+            if len(rows):
+                seen[np.repeat(np.arange(len(rows)), rows["k"].map(len)), np.concatenate(list(rows["k"]))] = np.concatenate(list(rows["n"]))
+            yield pd.DataFrame({"id": rows["id"], "own": (seen @ weights).argmax(axis=1)})
+
+    return near.select("id", "k", "n").mapInPandas(chosen, "id long, own int")
+
+
+def exchange_all(pairs: DataFrame, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Classes `(id, own)` of all words after rounds of exchange that start from `classes`, and their class pairs."""
+    best, table, fit = classes, np.zeros((CLASSES, CLASSES)), 0.0
+    for _ in range(MAX_SWEEPS):
+        near = stored(neighbour_classes(pairs, classes), "neighbour-classes")
+        found = class_pairs(near)
+        before, now = fit, class_fit(found)
+        if now > fit or not table.any():
+            best, table, fit = classes, found, now
+        if now <= before * (1 + LEAST_GAIN):
+            break
+        classes = stored(best_classes(near, found), "word-classes")
+    return best, table
+
+
+def transition_logs(table: np.ndarray) -> np.ndarray:
     """log10 of the probability of each class after each other one, discounted towards the classes' shares."""
-    member = np.eye(classes)[own]
-    table = member.T @ pairs @ member
-    share = (table.sum(axis=0) + 1) / (table.sum() + classes)
+    share = (table.sum(axis=0) + 1) / (table.sum() + len(table))
     total = np.maximum(table.sum(axis=1, keepdims=True), 1)
     free = np.where(table.sum(axis=1, keepdims=True) > 0, DISCOUNT * (table > 0).sum(axis=1, keepdims=True) / total, 1)
     return np.log10(np.maximum(table - DISCOUNT, 0) / total + free * share)
@@ -165,48 +265,66 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = stored(token_counts(training), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") * FREQUENT_SHARE >= total).orderBy(F.desc("n"), "word").toPandas()
-    head = [bytes(w) for w, n in zip(frequent["word"], frequent["n"]) if n * HEAD_SHARE >= total]
-    pairs = unit_pairs(training, head)
-    own = exchange_classes(pairs)
-    moves = transition_logs(pairs, own)
-
-    groups = F.array(*(F.lit(int(c)) for c in own[-ENDING_GROUPS:]))
-    head_classes = docs.sparkSession.createDataFrame([(w, int(c)) for w, c in zip(head, own)], "word binary, own int")
-    classed = counts.join(F.broadcast(head_classes), "word", "left").select("n", F.coalesce("own", groups[_ending_group_column("word")]).alias("own"))
-    sizes = {r["own"]: (float(r["t"]), float(r["w"])) for r in classed.groupBy("own").agg(F.sum("n").alias("t"), F.count("*").alias("w")).collect()}
-    tokens_in, words_in = (np.array([sizes.get(c, (0.0, 0.0))[k] for c in range(CLASSES)]) for k in (0, 1))
+    head = [bytes(r["word"]) for r in counts.where(F.col("n") * HEAD_SHARE >= total).orderBy(F.desc("n"), "word").select("word").collect()]
+    first = exchange_classes(unit_pairs(training, head))
+    head_classes = docs.sparkSession.createDataFrame([(w, int(c)) for w, c in zip(head, first)], "word binary, own int")
+    by_ending = F.get(F.lit(first[-ENDING_GROUPS:].tolist()), _ending_group_column("word"))
+    start = counts.join(F.broadcast(head_classes), "word", "left").groupBy("id").agg(F.min(F.coalesce("own", by_ending)).cast("int").alias("own"))
+    classes, table = exchange_all(stored(word_pairs(training), "word-pairs"), stored(start, "first-classes"))
+    moves = transition_logs(table)
+
+    words = stored(counts.join(classes, "id").select("word", "n", "own"), "classed-words")
+    sizes = words.groupBy(_ending_group_column("word").alias("ending"), "own").agg(F.sum("n").alias("t"), F.count("*").alias("w")).toPandas()
+    tokens_in, words_in = (np.bincount(sizes["own"], sizes[k], CLASSES) for k in ("t", "w"))
+    endings = np.full(ENDING_GROUPS, int(words_in.argmax()))
+    common = sizes.sort_values(["w", "own"])
+    endings[common["ending"]] = common["own"]
 
     scale = float(np.log10(total + distinct + 1))
+    frequent = words.where((F.col("n") * FREQUENT_SHARE >= total) | (F.col("word") == F.lit(END))).toPandas()
     listed = [bytes(w) for w in frequent["word"]]
-    # Classes, base scores and class scores of the frequent words, then of the ending groups, whose scores need the join.
-    classes = np.concatenate([own[Numbered(head, len(head)).of(listed)], own[-ENDING_GROUPS:]])
-    n = frequent["n"].to_numpy(np.float64)
-    ready = np.zeros((len(classes), 2))
-    ready[: len(n)] = np.stack([np.log10(n + 1) - scale, np.log10((n - DISCOUNT) / tokens_in[classes[: len(n)]])], axis=1)
-
-    @F.pandas_udf("n_tokens long, n_ready long, base double, score double, rare array<binary>")
+    # Classes, base scores and class scores of the frequent words; the last row stands for all others, which need the join.
+    known = len(listed)
+    own, n = np.append(frequent["own"].to_numpy(np.int64), -1), frequent["n"].to_numpy(np.float64)
+    ready = np.zeros((known + 1, 2))
+    ready[:known] = np.stack([np.log10(n + 1) - scale, np.log10((n - DISCOUNT) / tokens_in[own[:known]])], axis=1)
+    # One more row and column of zeros for neighbours without a class yet.
+    steps = np.pad(moves, (0, 1))
+    start_class = int(own[listed.index(END)]) if END in listed else int(endings[crc32(END) % ENDING_GROUPS])
+
+    @F.pandas_udf("n_tokens long, n_ready long, base double, score double, rare array<binary>, before array<int>, after array<int>")
     def local(texts: pd.Series) -> pd.DataFrame:
-        numbers, out = Numbered(listed, len(listed)), []
-        start = classes[numbers[END]]
+        numbers, out = {w: i for i, w in enumerate(listed)}, []
         for text in texts:
             tokens = [*text.lower().split(), END]
-            ids = numbers.of(tokens)
-            c = classes[ids]
-            rare = [tokens[i] for i in np.flatnonzero(ids >= len(listed)).tolist()]
+            ids = np.fromiter((numbers.get(w, known) for w in tokens), np.int64, len(tokens))
+            c = np.concatenate([[start_class], own[ids], [CLASSES]])
+            at = np.flatnonzero(ids == known)
             base, score = ready[ids].sum(axis=0)
-            out.append((len(tokens), len(tokens) - len(rare), base, score + moves[np.concatenate([[start], c[:-1]]), c].sum(), rare))
-        return pd.DataFrame(out, columns=["n_tokens", "n_ready", "base", "score", "rare"])
+            out.append((len(tokens), len(tokens) - len(at), base, score + steps[c[:-2], c[1:-1]].sum(), [tokens[i] for i in at.tolist()], c[at], c[at + 2]))
+        return pd.DataFrame(out, columns=["n_tokens", "n_ready", "base", "score", "rare", "before", "after"])
 
     parts = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), local(whole("text").cast("binary")).alias("s")).select("doc_id", "row", "s.*"), "text-parts")
-    rare = parts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    n, own_class = F.coalesce("n", F.lit(0)), groups[_ending_group_column("word")]
-    of_class = lambda values: let(own_class, lambda c: F.get(F.array(*(F.lit(float(v)) for v in values)), c))
-    sums = rare.select(
-        "row", (F.col("n") > 0).cast("long").alias("known"), (F.log10(n + 1) - scale).alias("base"), _emission_log(n, of_class(tokens_in), of_class(words_in)).alias("score")
+    rare = parts.select("row", F.posexplode(F.arrays_zip("rare", "before", "after")).alias("at", "x")).select("row", "at", F.col("x.rare").alias("word"), "x.before", "x.after").join(words, "word", "left")
+    n, of_class = F.coalesce("n", F.lit(0)), lambda values: F.get(F.lit(values.tolist()), F.col("own"))
+    classed = rare.withColumn("own", F.coalesce("own", F.get(F.lit(endings.tolist()), _ending_group_column("word"))).cast("int"))
+    sums = classed.select(
+        "row", (F.col("n") > 0).cast("long").alias("known"), (F.log10(n + 1) - scale).alias("base"), _emission_log(n, of_class(tokens_in), of_class(words_in)).alias("score"), F.struct("at", "own", "before", "after").alias("x")
     )
-    joined = sums.groupBy("row").agg(F.sum("known").alias("k"), F.sum("base").alias("b"), F.sum("score").alias("s"))
+    joined = sums.groupBy("row").agg(F.sum("known").alias("k"), F.sum("base").alias("b"), F.sum("score").alias("s"), F.collect_list("x").alias("x"))
+
+    @F.pandas_udf("double")
+    def steps_of(at: pd.Series, own: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+        """The class steps into and out of the words that met their classes in the join."""
+        out = []
+        for places, c, b, a in zip(at, own, before, after):
+            order = np.argsort(places)
+            c, b, a = c[order], b[order], a[order]
+            out.append(steps[np.where(b < 0, np.roll(c, 1), b), c].sum() + steps[c, a].sum())
+        return pd.Series(out, dtype=float)
+
+    joined = joined.select("row", "k", "b", (F.col("s") + steps_of("x.at", "x.own", "x.before", "x.after")).alias("s"))
     more = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return parts.drop("rare").join(joined, "row", "left").select(
+    return parts.drop("rare", "before", "after").join(joined, "row", "left").select(
         "doc_id", "n_tokens", more("n_ready", "k").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), more("base", "b").alias("base_score"), more("score", "s").alias("score")
     )

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketpairs.llm import brown_lm, decontaminate, quality, simhash, suffix_array, suffix_tree
 from tests.llm import brute
@@ -121,6 +122,21 @@ def test_classes_follow_the_words_before():
     assert len(set(own[:20])) == len(set(own[20:])) == 1 and own[0] != own[20]
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark):
+    """Made-up texts: nouns follow articles and verbs follow nouns, and no ending tells which is which."""
+    rng = random.Random(6)
+    nouns, verbs = ([f"{kind}{k}xyz" for k in range(3000)] for kind in "nv")
+    texts = [" ".join(f"the {rng.choice(nouns)} {rng.choice(verbs)} now" for _ in range(40)) for _ in range(500)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    words = brown_lm.token_counts(docs)
+    start = words.select("id", F.when(F.col("word") == b"the", 1).when(F.col("word") == b"now", 2).when(F.col("word") == b"\n", 3).otherwise(F.crc32("word") % 2 + 8).cast("int").alias("own"))
+    classes, table = brown_lm.exchange_all(brown_lm.word_pairs(docs), start)
+    own = {bytes(r["word"]).decode(): r["own"] for r in words.join(classes, "id").collect()}
+    of = lambda group: {own[w] for w in group if w in own}
+    assert len(own) > 5000 and not of(nouns) & of(verbs)
+    assert table.sum() == 500 * 161
+
+
 def test_empty_tables(spark, no_docs):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for result in (
