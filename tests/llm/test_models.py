@@ -92,6 +92,24 @@ def test_mixing_meets_the_targets(spark, labelled):
     assert min(r["rate"] for r in got) >= 0
 
 
+def test_rare_source_beside_a_hot_one_meets_its_target(spark, monkeypatch):
+    """Made-up texts that don't tell sources apart; the sample is far smaller than the table."""
+    monkeypatch.setattr(mixing, "TRAINING_DOCUMENTS", 100)
+    rng = random.Random(8)
+    sources = ["rare"] * 4 + ["hot"] * 1500 + [f"s{k % 6}" for k in range(2496)]
+    texts = [(i, " ".join(rng.choices("abcdefghij", k=50)), s) for i, s in enumerate(sources)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    target = mixing.tempered_targets(docs)["rare"]
+    got = mixing.mix_sources(docs).where("source = 'rare'").collect()
+    assert sum(r["rate"] * r["tokens"] for r in got) / (50 * len(sources)) == pytest.approx(target, rel=0.2)
+
+
+def test_missed_targets_are_reported(spark):
+    members = spark.createDataFrame([(10.0, [1.0, 0.0])], "tokens double, membership array<double>")
+    with pytest.warns(UserWarning, match="target weights"):
+        mixing.fit_rates(members, [0.5, 0.5])
+
+
 def test_mixing_odd_and_empty_tables(docs, rows, no_docs):
     assert mixing.mix_sources(docs).count() == len(rows)
     assert mixing.mix_sources(no_docs).count() == 0
