@@ -7,6 +7,9 @@ postings, shifted by the term's place in the window, meet at the window's start.
 What is left is checked against the postings of all other terms.  Looking up rare
 terms first keeps very frequent words out of the search until few places are left.
 
+Passages with added or exchanged words are found by proximity: all words
+of a window, in any order, with at most half as many other words between them.
+
 Null texts have no words.  Items without words match nothing.  Items with equal
 texts all match.  Items without an id are found and count as items, but have no
 name in the list.  A repeated document row gets the result of its `doc_id`.
@@ -64,26 +67,44 @@ def phrase_matches(windows: DataFrame, index: DataFrame) -> DataFrame:
     return found.where(F.col("count") == F.col("length") - 2).drop("count").unionByName(places.where("length <= 2"))
 
 
-def proximity_matches(windows: DataFrame, index: DataFrame, slop: int = 5) -> DataFrame:
-    """`(doc_id, window, pos)`: places of a window's rarest term with all its other terms, in any order, within `slop` more words than the window has."""
-    terms = stored(_window_terms(windows, index), "window-terms")
-    anchors = terms.where("rank = 1").join(index, "term").select("doc_id", "window", "length", "pos")
-    # Every span of length + slop words around the anchor is tried by its start.
-    reach = F.col("length") + slop
-    near = anchors.select("*", F.explode(F.sequence(F.col("pos") - reach + 1, F.col("pos") + reach - 1)).alias("at"))
-    wanted = terms.select("window", "term").distinct()
-    needed = wanted.groupBy("window").agg(F.count("*").alias("needed"))
-    held = near.join(index.withColumnRenamed("pos", "at"), ["doc_id", "at"]).join(wanted, ["window", "term"])
-    spans = held.select("doc_id", "window", "pos", "term", F.explode(F.sequence(F.greatest(F.col("at"), F.col("pos")) - reach + 1, F.least(F.col("at"), F.col("pos")))).alias("span"))
-    full = spans.groupBy("doc_id", "window", "pos", "span").agg(F.count_distinct("term").alias("held")).join(needed, "window")
-    return full.where("held = needed").select("doc_id", "window", "pos").distinct()
+def proximity_matches(windows: DataFrame, index: DataFrame, slop: int | Column = 5) -> DataFrame:
+    """`(doc_id, window, pos)`: places of a window's rarest term with all its other terms, in any order, within `slop` more words than the window has.
+
+    A term that the window holds several times must be there as often.
+    """
+    reach = (F.col("length") + slop).cast("int")
+    of_window = Window.partitionBy("window")
+    each = _window_terms(windows, index).groupBy("window", "length", "term").agg(F.count("*").alias("times"), F.min("rank").alias("rank"))
+    terms = stored(each.select("window", reach.alias("reach"), "length", "term", "times", F.row_number().over(of_window.orderBy("rank")).alias("rank"), F.count("*").over(of_window).alias("kinds")), "near-terms")
+    postings = lambda r: terms.where(F.col("rank") == r).join(index, "term").select("doc_id", "window", "length", "reach", "kinds", "pos", F.floor(F.col("pos") / F.col("reach")).alias("block"))
+    # Only places with the second rarest term in reach are looked at word by word.
+    first = postings(1)
+    second = postings(2).select("doc_id", "window", F.col("pos").alias("other"), F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"))
+    met = first.join(second, ["doc_id", "window", "block"]).where(F.abs(F.col("pos") - F.col("other")) < F.col("reach"))
+    place = ["doc_id", "window", "length", "reach", "pos"]
+    anchors = stored(met.select(*place).unionByName(first.where("kinds = 1").select(*place)).distinct(), "near-candidates")
+    # Every span of `reach` words around the anchor is tried by its start.
+    near = anchors.select("*", F.explode(F.expr("sequence(pos - reach + 1, pos + reach - 1)")).alias("at"))
+    held = near.join(index.withColumnRenamed("pos", "at"), ["doc_id", "at"]).join(terms.select("window", "term", "times"), ["window", "term"])
+    spans = held.select("doc_id", "window", "length", "pos", "term", "times", F.explode(F.expr("sequence(greatest(at, pos) - reach + 1, least(at, pos))")).alias("span"))
+    found = spans.groupBy("doc_id", "window", "length", "pos", "span", "term", "times").count()
+    full = found.groupBy("doc_id", "window", "length", "pos", "span").agg(F.sum(F.least("count", "times")).alias("held"))
+    return full.where("held = length").select("doc_id", "window", "pos").distinct()
+
+
+def _items_in(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """`(doc_id, item_ids, n_items)`: the items whose windows a document matches, as sorted strings."""
+    in_doc = matches.select("doc_id", "window").distinct().join(windows.select("window", F.explode("items").alias("item")), "window").select("doc_id", "item").distinct()
+    return in_doc.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.col("item.item_id").cast("string"))).alias("item_ids"), F.count("*").alias("n_items"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """`doc_id, n_words, n_hit, item_ids, n_items` per document; `docs` has `doc_id, text`, `benchmark` has `item_id, text`.
+    """`doc_id, n_words, n_hit, item_ids, n_items, near_item_ids, near_places` per document; `docs` has `doc_id, text`, `benchmark` has `item_id, text`.
 
     `n_hit` counts the words inside any occurrence of a window, `item_ids` are
-    the items with such windows as sorted strings.
+    the items with such windows as sorted strings.  `near_item_ids` are the items
+    with windows found by proximity, exact ones included, and `near_places` the
+    places of these windows' rarest words, counted from 0.
     """
     windows = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     vocabulary = stored(windows.select(F.explode("terms").alias("term")).union(docs.sparkSession.sql("SELECT ''")).distinct(), "vocabulary")
@@ -93,11 +114,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
     ends = matches.groupBy("doc_id", "start").agg(F.max(F.col("start") + F.col("length")).alias("end"))
     covered = ends.select("doc_id", F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(by_start), "start"))).alias("n"))
     hits = covered.groupBy("doc_id").agg(F.sum("n").alias("n_hit"))
-    in_doc = matches.select("doc_id", "window").distinct().join(windows.select("window", F.explode("items").alias("item")), "window").select("doc_id", "item").distinct()
-    items = in_doc.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.col("item.item_id").cast("string"))).alias("item_ids"), F.count("*").alias("n_items"))
+    items = _items_in(matches, windows)
+    close = stored(proximity_matches(windows, index, slop=F.floor(F.col("length") / 2)), "proximity-matches")
+    near_items = _items_in(close, windows).select("doc_id", F.col("item_ids").alias("near_item_ids"))
+    near = near_items.join(close.groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("near_places")), "doc_id")
     lengths = index.where("term = ''").groupBy("doc_id").agg(F.max("pos").cast("long").alias("n_words"))
-    found = hits.join(items, "doc_id")
+    found = hits.join(items, "doc_id").join(near, "doc_id", "full")
     none = F.array().cast("array<string>")
     return lengths.join(found, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"), F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items")
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"), F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
+        F.coalesce("near_item_ids", none).alias("near_item_ids"), F.coalesce("near_places", F.array().cast("array<int>")).alias("near_places"),
     )

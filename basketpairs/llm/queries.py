@@ -53,7 +53,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     found = decontaminate.contamination(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     digest = F.sha2(F.array_join("item_ids", ","), 256)
-    return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "near_item_ids", "near_places")
 
 
 def _held_out(every: int, remainder: int) -> Column:
