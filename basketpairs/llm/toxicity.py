@@ -6,8 +6,9 @@ network is trained in numpy on a bounded sample of labelled documents.  One
 dimension of the embeddings starts from how much likelier toxic documents hold
 the bucket's words; the rest start at random.
 
-The threshold differs by language: it is set per language on labelled documents
-kept out of the training, and scores are shifted so that 0.5 is the threshold.
+The threshold differs by language: it is set per language on all labelled documents
+outside that sample, from counts of their scores, and scores are shifted so that
+0.5 is the threshold.
 The language is told from the text itself, never from a column.
 
 Null and empty texts are scored like a text without known words.  Null labels are
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from basketpairs.llm.langid import TextVectors, closest_language, language_profiles
 from basketpairs.llm.text import whole
 
-#: Labelled documents that the network is trained and calibrated on.
+#: Labelled documents that the network is trained on.
 TRAINING_DOCUMENTS = 8_000
 BUCKETS = 1 << 20
 EMBEDDING = 8
@@ -36,6 +37,10 @@ FILTERS = 8
 WIDTHS = (1, 2, 3)
 #: Documents of the sample that must hold a bucket before it gets an embedding.
 MIN_DOCUMENTS = 3
+#: Toxic documents that a language needs for a threshold of its own.
+MIN_TOXIC = 20
+#: Steps per unit in which scores are counted to set the thresholds.
+STEPS = 50
 
 # ASCII letters and digits in lower case, other bytes above 127 kept, the rest spaces.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -121,13 +126,32 @@ class TextNetwork:
         return net
 
 
-def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The logit that separates the labels with the largest F1, in the middle of the gap it lies in."""
-    order = np.argsort(-logits)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    k = int(f1.argmax())
-    return float((logits[order[k]] + logits[order[min(k + 1, len(order) - 1)]]) / 2)
+def best_threshold(counts: pd.DataFrame) -> float:
+    """The logit that separates the labels with the largest F1, in the middle of the gap it lies in; `counts` has `step, toxic, n`."""
+    by_step = counts.groupby("step")[["toxic", "n"]].sum().sort_index(ascending=False)
+    hits, steps = by_step["toxic"].cumsum().to_numpy(), by_step.index.to_numpy()
+    if not len(hits) or not hits[-1]:
+        return 0.0
+    k = int((2 * hits / (by_step["n"].cumsum().to_numpy() + hits[-1])).argmax())
+    below = steps[k + 1] + 1 if k + 1 < len(steps) else steps[k]
+    return float((steps[k] + below) / 2 / STEPS)
+
+
+def thresholds(labelled: DataFrame, net: TextNetwork, profiles) -> tuple[float, dict[str, float]]:
+    """The common threshold, and those of the languages with enough toxic texts, from all of `labelled` (`text, toxic`)."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vectors = TextVectors()
+        for rows in batches:
+            own = list(rows["text"])
+            steps = np.floor(np.clip([net.logit(t) for t in own], -30, 30) * STEPS).astype(int)
+            seen = pd.DataFrame({"lang": list(closest_language(own, vectors, profiles)[0]), "step": steps, "toxic": rows["toxic"].to_numpy(), "n": 1})
+            yield seen.groupby(["lang", "step"], as_index=False).sum()
+
+    texts = labelled.select(whole("text").alias("text"), F.col("toxic").cast("long").alias("toxic"))
+    parts = texts.mapInPandas(counted, "lang string, step int, toxic long, n long")
+    counts = parts.groupBy("lang", "step").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).toPandas()
+    return best_threshold(counts), {g: best_threshold(c) for g, c in counts.groupby("lang") if c["toxic"].sum() >= MIN_TOXIC}
 
 
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, languages: DataFrame) -> DataFrame:
@@ -135,18 +159,17 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, languages: DataFrame)
 
     `labelled` has `doc_id, text, toxic`; `languages` has `text, lang` to learn the languages from.
     """
-    chosen = labelled.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    labelled = labelled.where("toxic IS NOT NULL")
+    # A quarter of the documents is never trained on, so that small tables have some left for the thresholds.
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     sample = labelled.select("doc_id", whole("text").alias("text")).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
     labels, texts = sample["toxic"].to_numpy(np.float64), list(sample["text"])
     id_type = docs.schema["doc_id"].dataType.simpleString()
     if len(set(labels)) < 2:
         return docs.select("doc_id", F.lit(float(labels.mean()) if len(labels) else 0.0).alias("score"))
-    profiles, fit = language_profiles(languages), np.arange(len(texts)) % 4 > 0
-    net = TextNetwork.train([t for t, f in zip(texts, fit) if f], labels[fit])
-    rest = [t for t, f in zip(texts, fit) if not f]
-    logits, langs = np.array([net.logit(t) for t in rest]), np.array(closest_language(rest, TextVectors(), profiles)[0])
-    common = best_threshold(logits, labels[~fit])
-    limits = {g: best_threshold(logits[langs == g], labels[~fit][langs == g]) for g in set(langs) if labels[~fit][langs == g].sum() >= 20}
+    profiles, net = language_profiles(languages), TextNetwork.train(texts, labels)
+    rest = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_anti")
+    common, limits = thresholds(rest, net, profiles)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vectors = TextVectors()

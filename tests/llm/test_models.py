@@ -44,6 +44,16 @@ def test_toxic_held_out_texts(labelled):
     assert scored.where("(score >= 0.5) = (toxic = 1)").count() >= 0.95 * rest.count()
 
 
+def test_every_language_gets_its_threshold_from_all_labels(labelled, monkeypatch):
+    """The network's sample is too small to hold enough toxic texts of either language."""
+    monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 100)
+    found, set_thresholds = [], toxicity.thresholds
+    monkeypatch.setattr(toxicity, "thresholds", lambda *a: found.append((a[0].count(), set_thresholds(*a))) or found[-1][1])
+    toxicity.toxicity_scores(labelled, labelled, labelled)
+    [(used, (_, limits))] = found
+    assert used == 500 and set(limits) == {"aa", "bb"}
+
+
 def test_toxicity_without_labels(docs, no_docs):
     from pyspark.sql import functions as F
 
