@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketpairs.llm import brown_lm, decontaminate, langid, mixing, pii, quality, simhash, suffix_array, suffix_tree, toxicity
+from basketpairs.llm import alignment, brown_lm, decontaminate, divergence, langid, mixing, pii, quality, simhash, suffix_array, suffix_tree, toxicity
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +94,13 @@ def repeated_word_windows_removed(spark: SparkSession, tables_dir: str) -> DataF
     """What is left of each document without passages of earlier documents."""
     left = suffix_tree.remove_earlier_passages(_documents(spark, tables_dir))
     return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_term_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's terms differ from those of the other sources of its language, and which stand out."""
+    return divergence.source_divergence(_documents(spark, tables_dir))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of each document correspond between a byte-level and a piece tokenizer."""
+    return alignment.align_tokens(_documents(spark, tables_dir), alignment.byte_and_piece_encoders())

@@ -81,3 +81,49 @@ def base_scores(texts: list[str | None]) -> list[float]:
     counts = Counter(w for t in tokens for w in t)
     total = sum(counts.values())
     return [sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t) for t in tokens]
+
+
+def source_divergence(rows: list[tuple[str | None, str | None, str | None]], least: int, top: int) -> set[tuple]:
+    """All ranked differences for rows of text, lang and source."""
+    cut = lambda t: re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
+    out = set()
+    for lang in {g or "" for _, g, _ in rows}:
+        texts = [(s or "", cut(t)) for t, g, s in rows if (g or "") == lang]
+        held = Counter(w for _, t in texts for w in set(t))
+        kept = [w for w, n in held.items() if n >= least]
+        counts = {s: Counter(w for z, t in texts if z == s for w in t) for s in {s for s, _ in texts}}
+        counts[None] = sum(counts.values(), Counter())
+        total = {s: sum(c[w] for w in kept) for s, c in counts.items()}
+        p = {s: {w: 1 + 10**9 * (c[w] + 2) // (total[s] + 2 * len(kept)) for w in kept} for s, c in counts.items()}
+        f = lambda a, b: (a - b) ** 2 // (a + b)
+        for s in counts.keys() - {None}:
+            pairs = [(-sum(f(p[s][w], p[o][w]) for w in kept), o) for o in counts if o not in (s, None)]
+            terms = [(-f(p[s][w], p[None][w]), w) for w in kept if counts[s][w] and p[s][w] > p[None][w]]
+            for part, ranked in (("pair", sorted(pairs, key=lambda x: (x[0], x[1].encode()))), ("term", sorted(terms, key=lambda x: (x[0], x[1].encode()))[:top])):
+                out |= {(lang, s, part, item, -v, k) for k, (v, item) in enumerate(ranked, 1)}
+    return out
+
+
+def aligned(texts: list[str | None], first, second) -> list[tuple]:
+    """Numbers of tokens, groups, links, best links and their counts, and the written groups, link by link; encoders as in the library."""
+    every, pairs = [], Counter()
+    for text in texts:
+        tokens = [[int(k) for k in encode([text or ""])[0]] for encode, _ in (first, second)]
+        if not text or any(b"".join(of_id[k] for k in ids) != (" " + text).encode() for ids, (_, of_id) in zip(tokens, (first, second))):
+            every.append(([], [], [], 0, ""))
+            continue
+        spans = []
+        for ids, (_, of_id) in zip(tokens, (first, second)):
+            end = 0
+            spans.append([(k, end, end := end + len(of_id[k])) for k in ids])
+        a, b = spans
+        links = [(x, y) for x, s, e in a for y, t, u in b if s < u and t < e]
+        common = sorted({e for *_, e in a} & {e for *_, e in b})
+        cut = lambda side, lo, hi: ",".join(str(k) for k, s, e in side if lo < e <= hi)
+        groups = ";".join(f"{cut(a, lo, hi)}|{cut(b, lo, hi)}" for lo, hi in zip([0, *common], common))
+        every.append((a, b, links, len(common), groups))
+        pairs.update(set(links))
+    best = Counter()
+    for (x, _), n in pairs.items():
+        best[x] = max(best[x], n)
+    return [(len(a), len(b), g, len(links), sum(pairs[x] == best[x[0]] for x in links), sum(pairs[x] for x in links), text) for a, b, links, g, text in every]
