@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketpairs.llm.text import stored, whole
+from basketpairs.llm.text import if_small, stored, whole
 
 #: Documents of a language that must hold a term.
 MIN_DOCUMENTS = 10
@@ -82,13 +82,13 @@ def kept_terms(parts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[Da
     `split` is empty, or the term itself where its digest is shared by several terms.
     """
     sums = F.sum("n").alias("n"), F.sum("docs").alias("docs")
-    counts = stored(parts.groupBy("lang", "source", "digest").agg(*sums), "digest-counts")
-    often = counts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
-    digests = stored(often.select("digest").distinct(), "frequent-digests")
-    ends = stored(parts.join(digests, "digest", "left_semi").groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "digest-strings")
+    often = parts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
+    digests = if_small(stored(often.select("digest").distinct(), "frequent-digests"))
+    kept = stored(parts.join(digests, "digest", "left_semi"), "frequent-term-parts")
+    ends = stored(kept.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "digest-strings")
     shared = ends.where("term <> last").select("digest")
-    apart = parts.join(shared, "digest", "left_semi").groupBy("lang", "source", "digest", F.col("term").alias("split")).agg(*sums)
-    whole_digests = counts.join(digests, "digest", "left_semi").join(shared, "digest", "left_anti").withColumn("split", F.lit(b""))
+    apart = kept.join(shared, "digest", "left_semi").groupBy("lang", "source", "digest", F.col("term").alias("split")).agg(*sums)
+    whole_digests = kept.groupBy("lang", "source", "digest").agg(*sums).join(shared, "digest", "left_anti").withColumn("split", F.lit(b""))
     terms = stored(whole_digests.unionByName(apart), "term-counts")
     of_lang = terms.groupBy("lang", "digest", "split").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
     return terms.drop("docs").join(of_lang.drop("docs"), ["lang", "digest", "split"]), ends.where("term = last").select("digest", "term")

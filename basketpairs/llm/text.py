@@ -45,3 +45,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of a few numbers each that every executor can hold.
+BROADCAST_ROWS = 2_000_000
+
+
+def if_small(keys: DataFrame) -> DataFrame:
+    """Stored `keys`, marked for broadcasting where they are at most `BROADCAST_ROWS`; a larger table is shuffled."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
