@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketpairs.llm import alignment, brown_lm, decontaminate, divergence, langid, mixing, pii, quality, simhash, suffix_array, suffix_tree, toxicity
+from basketpairs.llm import alignment, brown_lm, decontaminate, divergence, jaccard_join, langid, mixing, pii, quality, simhash, suffix_array, suffix_tree, toxicity
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +104,8 @@ def source_term_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of each document correspond between a byte-level and a piece tokenizer."""
     return alignment.align_tokens(_documents(spark, tables_dir), alignment.byte_and_piece_encoders())
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of distinct five-word shingles and its group of documents that are at least 80% alike."""
+    return jaccard_join.similar_documents(_documents(spark, tables_dir))

@@ -127,3 +127,19 @@ def aligned(texts: list[str | None], first, second) -> list[tuple]:
     for (x, _), n in pairs.items():
         best[x] = max(best[x], n)
     return [(len(a), len(b), g, len(links), sum(pairs[x] == best[x[0]] for x in links), sum(pairs[x] for x in links), text) for a, b, links, g, text in every]
+
+
+def alike(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked doc_id by comparing all pairs of documents."""
+    sets = []
+    for _, text in rows:
+        w = words((text or "").translate(LOWER))
+        sets.append({tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
+    root = [i for i, _ in rows]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    old = None
+    while root != old:
+        old = list(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return {i: (len(s), r) for (i, _), s, r in zip(rows, sets, root)}
