@@ -25,9 +25,10 @@ from __future__ import annotations
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,60 +39,77 @@ from basketpairs.llm.text import if_small, stored, whole
 MIN_DOCUMENTS = 10
 #: Terms listed for each source.
 TOP_TERMS = 10
-#: Terms that a task counts before it passes them on.
-WAITING_TERMS = 500_000
+#: Terms of sources that a task counts before it passes them on.
+WAITING_TERMS = 1_000_000
 
 _LETTERS = bytes(b if b > 127 or chr(b) in string.ascii_lowercase else b + 32 if chr(b) in string.ascii_uppercase else 32 for b in range(256))
 
 
-def term_parts(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """`(lang, source, digest, term, n, docs)`: occurrences and documents of each term, as each task counted them."""
-    mask = (1 << digest_bits) - 1
+def numbered_sources(docs: DataFrame) -> DataFrame:
+    """`(lang, source, l, g)`: every source of every language, with numbers for the language and the source."""
+    every = docs.select(whole("lang").alias("lang"), whole("source").alias("source")).distinct()
+    first = Window.orderBy("lang", "source")
+    return every.select("lang", "source", F.dense_rank().over(Window.orderBy("lang")).alias("l"), F.row_number().over(first).alias("g"))
 
-    def table(seen: dict[tuple[str, str], tuple[Counter, Counter]]) -> pd.DataFrame:
-        parts = []
-        for (lang, source), (n, held) in seen.items():
-            digests = np.fromiter((xxhash.xxh64_intdigest(t) & mask for t in n), np.uint64, len(n)).view(np.int64)
-            parts.append(pd.DataFrame({"lang": lang, "source": source, "digest": digests, "term": list(n), "n": list(n.values()), "docs": [held[t] for t in n]}))
-        return pd.concat(parts, ignore_index=True)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, held = defaultdict(lambda: (Counter(), Counter())), 0
+def term_parts(docs: DataFrame, sources: DataFrame, digest_bits: int = 64) -> DataFrame:
+    """`(l, digest, term, docs, g, n)`: the documents of each term of a language, and its occurrences `n` in the sources `g`, as each task counted them."""
+    mask = (1 << digest_bits) - 1
+
+    def table(held: dict[int, Counter], seen: dict[int, dict[int, Counter]]) -> Iterator[pa.RecordBatch]:
+        for lang, docs_of in held.items():
+            place = dict(zip(docs_of, count()))
+            own = np.concatenate([np.fromiter(map(place.__getitem__, n), np.int64, len(n)) for n in seen[lang].values()])
+            g = np.repeat(np.array(list(seen[lang]), np.int32), [len(n) for n in seen[lang].values()])
+            n = np.concatenate([np.fromiter(n.values(), np.int64, len(n)) for n in seen[lang].values()])
+            order, ends = np.argsort(own, kind="stable"), np.cumsum(np.bincount(own, minlength=len(place)))
+            cells = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(x[order])) for x in (g, n)]
+            digests = np.fromiter((xxhash.xxh64_intdigest(t) & mask for t in docs_of), np.uint64, len(place)).view(np.int64)
+            rows = [np.full(len(place), lang, np.int32), digests, list(docs_of), np.fromiter(docs_of.values(), np.int64, len(place))]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, rows), *cells], ["l", "digest", "term", "docs", "g", "n"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, seen, size = defaultdict(Counter), defaultdict(lambda: defaultdict(Counter)), 0
         for rows in batches:
-            for lang, source, text in zip(rows["lang"], rows["source"], rows["text"]):
-                terms = text.translate(_LETTERS).split()
-                n, docs = seen[lang, source]
-                held -= len(n)
+            for lang, source, text in zip(*(c.to_pylist() for c in rows.columns)):
+                terms, n = text.translate(_LETTERS).split(), seen[lang][source]
+                size -= len(n)
                 n.update(terms)
-                docs.update(set(terms))
-                held += len(n)
-                if held >= WAITING_TERMS:
-                    yield table(seen)
+                size += len(n)
+                held[lang].update(set(terms))
+                if size >= WAITING_TERMS:
+                    yield from table(held, seen)
+                    held.clear()
                     seen.clear()
-                    held = 0
-        if seen:
-            yield table(seen)
+                    size = 0
+        yield from table(held, seen)
 
-    texts = docs.select(whole("lang").alias("lang"), whole("source").alias("source"), whole("text").cast("binary").alias("text"))
-    return texts.mapInPandas(counted, "lang string, source string, digest long, term binary, n long, docs long")
+    keys = docs.select(whole("lang").alias("lang"), whole("source").alias("source"), whole("text").cast("binary").alias("text"))
+    texts = keys.join(if_small(sources), ["lang", "source"]).select("l", "g", "text")
+    return texts.mapInArrow(counted, "l int, digest long, term binary, docs long, g array<int>, n array<long>")
 
 
 def kept_terms(parts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
-    """The occurrences `(lang, source, digest, split, n, lang_n)` of all kept terms, and `(digest, term)` for those that need no split.
+    """The kept terms `(l, digest, split, lang_n, cells)` with their occurrences `g, n` by source, and `(digest, term)` for those that need no split.
 
     `split` is empty, or the term itself where its digest is shared by several terms.
     """
-    sums = F.sum("n").alias("n"), F.sum("docs").alias("docs")
-    often = parts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
-    digests = if_small(stored(often.select("digest").distinct(), "frequent-digests"))
-    kept = stored(parts.join(digests, "digest", "left_semi"), "frequent-term-parts")
+    often = stored(parts.groupBy("l", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents), "frequent-digests")
+    kept = parts.join(if_small(stored(often.select("digest").distinct(), "distinct-digests")), "digest", "left_semi")
     ends = stored(kept.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "digest-strings")
-    shared = ends.where("term <> last").select("digest")
-    apart = kept.join(shared, "digest", "left_semi").groupBy("lang", "source", "digest", F.col("term").alias("split")).agg(*sums)
-    whole_digests = kept.groupBy("lang", "source", "digest").agg(*sums).join(shared, "digest", "left_anti").withColumn("split", F.lit(b""))
-    terms = stored(whole_digests.unionByName(apart), "term-counts")
-    of_lang = terms.groupBy("lang", "digest", "split").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
-    return terms.drop("docs").join(of_lang.drop("docs"), ["lang", "digest", "split"]), ends.where("term = last").select("digest", "term")
+    shared = stored(ends.where("term <> last").select("digest"), "shared-digests")
+
+    def summed(rows: DataFrame, split: Column) -> DataFrame:
+        """Cells travel together; they are added up where all cells of a term are."""
+        placed = rows.select("l", "digest", split.alias("split"), "g", "n").repartition("l", "digest")
+        cells = placed.select("l", "digest", "split", F.explode(F.arrays_zip("g", "n")).alias("x")).groupBy("l", "digest", "split", "x.g").agg(F.sum("x.n").alias("n"))
+        return cells.groupBy("l", "digest", "split").agg(F.sum("n").alias("lang_n"), F.collect_list(F.struct("g", "n")).alias("cells"))
+
+    apart = kept.join(shared, "digest", "left_semi")
+    enough = apart.groupBy("l", "digest", F.col("term").alias("split")).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents).drop("docs")
+    plain = summed(kept.join(shared, "digest", "left_anti"), F.lit(b"")).join(often.select("l", "digest"), ["l", "digest"], "left_semi")
+    split = summed(apart, F.col("term")).join(enough, ["l", "digest", "split"], "left_semi")
+    return plain.unionByName(split), ends.where("term = last").select("digest", "term")
 
 
 def _share(n: str, total: str) -> Column:
@@ -104,22 +122,20 @@ def _differ(p: str, q: str) -> str:
 
 
 def _source_pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
-    """`(lang, source, item, value)` for all ordered pairs of a language's sources."""
-    a_b = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    other = groups.select("lang", F.col("source").alias("b"), F.col("least_share").alias("q0"))
-    none = groups.select("lang", "n_terms", F.col("source").alias("a"), F.col("least_share").alias("p0")).join(other, "lang").where("a < b")
-    neither = none.select("lang", "a", "b", F.expr(f"n_terms * {_differ('p0', 'q0')}").alias("value"))
+    """`(a, b, value)` for all pairs of sources of a language, with `a < b`."""
+    other = groups.select("l", F.col("g").alias("b"), F.col("least_share").alias("q0"))
+    none = groups.select("l", "n_terms", F.col("g").alias("a"), F.col("least_share").alias("p0")).join(other, "l").where("a < b")
+    neither = none.select("a", "b", F.expr(f"n_terms * {_differ('p0', 'q0')}").alias("value"))
     # As if no term of a source were in the other one; terms of equal share count together.
-    equal = shares.groupBy("lang", F.col("source").alias("a"), F.col("p"), F.col("least_share").alias("p0")).agg(F.count("*").alias("times"))
-    alone = equal.join(other, "lang").where("a <> b").select("lang", *a_b, F.expr(f"times * ({_differ('p', 'q0')} - {_differ('p0', 'q0')})").alias("value"))
+    equal = shares.groupBy("l", F.col("g").alias("a"), F.col("p"), F.col("least_share").alias("p0")).agg(F.count("*").alias("times"))
+    alone = equal.join(other, "l").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.expr(f"times * ({_differ('p', 'q0')} - {_differ('p0', 'q0')})").alias("value"))
     # What changes for the terms that both hold.
-    holders = shares.groupBy("lang", "digest", "split").agg(F.collect_list(F.struct("source", "p", "least_share")).alias("x")).where("size(x) > 1")
-    each = holders.select("lang", "x", F.explode("x").alias("s")).select("lang", "s", F.explode("x").alias("t")).where("s.source < t.source")
+    holders = shares.groupBy("l", "digest", "split").agg(F.collect_list(F.struct("g", "p", "least_share")).alias("x")).where("size(x) > 1")
+    each = holders.select("x", F.explode("x").alias("s")).select("s", F.explode("x").alias("t")).where("s.g < t.g")
     p, q, p0, q0 = "s.p", "t.p", "s.least_share", "t.least_share"
     change = f"{_differ(p, q)} - {_differ(p, q0)} - {_differ(p0, q)} + {_differ(p0, q0)}"
-    both = each.select("lang", F.col("s.source").alias("a"), F.col("t.source").alias("b"), F.expr(change).alias("value"))
-    total = neither.unionByName(alone).unionByName(both).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
-    return total.select("lang", F.explode(F.array(F.struct(F.col("a").alias("source"), F.col("b").alias("item")), F.struct(F.col("b").alias("source"), F.col("a").alias("item")))).alias("g"), "value").select("lang", "g.*", "value")
+    both = each.select(F.col("s.g").alias("a"), F.col("t.g").alias("b"), F.expr(change).alias("value"))
+    return neither.unionByName(alone.groupBy("a", "b").agg(F.sum("value").alias("value"))).unionByName(both).groupBy("a", "b").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS, digest_bits: int = 64) -> DataFrame:
@@ -129,22 +145,24 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     differ, part `term` the `top_terms` terms that are most above their share in
     the language.
     """
-    terms, names = kept_terms(stored(term_parts(docs, digest_bits), "term-parts"), min_documents)
+    sources = stored(numbered_sources(docs), "numbered-sources")
+    terms, names = kept_terms(stored(term_parts(docs, sources, digest_bits), "term-parts"), min_documents)
     terms = stored(terms, "kept-terms")
-    of_lang = terms.groupBy("lang").agg(F.sum("n").alias("lang_total"))
-    n_terms = terms.select("lang", "digest", "split").distinct().groupBy("lang").agg(F.count("*").alias("n_terms"))
-    totals = terms.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    every = docs.select(whole("lang").alias("lang"), whole("source").alias("source")).distinct()
-    groups = every.join(totals, ["lang", "source"], "left").join(of_lang.join(n_terms, "lang"), "lang", "left").na.fill(0)
+    cells = terms.select("l", "digest", "split", "lang_n", F.explode("cells").alias("x")).select("l", "digest", "split", "lang_n", "x.*")
+    of_lang = terms.groupBy("l").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("n_terms"))
+    groups = sources.join(cells.groupBy("g").agg(F.sum("n").alias("total")), "g", "left").join(of_lang, "l", "left").na.fill(0)
     groups = stored(groups.select("*", _share("0", "total").alias("least_share")), "source-totals")
-    shares = stored(terms.join(groups, ["lang", "source"]).select("lang", "source", "digest", "split", "least_share", _share("n", "total").alias("p"), _share("lang_n", "lang_total").alias("q")), "term-shares")
+    of_source = groups.select("g", "total", "lang_total", "n_terms", "least_share")
+    shares = stored(cells.join(of_source, "g").select("l", "g", "digest", "split", "least_share", _share("n", "total").alias("p"), _share("lang_n", "lang_total").alias("q")), "term-shares")
 
-    best = Window.partitionBy("lang", "source")
-    above = shares.where("p > q").select("lang", "source", "digest", "split", F.expr(_differ("p", "q")).alias("value"))
+    best = Window.partitionBy("g")
+    above = shares.where("p > q").select("g", "digest", "split", F.expr(_differ("p", "q")).alias("value"))
     # Ties stay until their names are known.
     leading = stored(above.withColumn("rank", F.rank().over(best.orderBy(F.desc("value")))).where(F.col("rank") <= top_terms).drop("rank"), "leading-terms")
     named = leading.where("split = X''").join(names, "digest").unionByName(leading.where("split <> X''").withColumn("term", F.col("split")))
     by_value = best.orderBy(F.desc("value"), "item")
-    listed = named.select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), "value").withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top_terms)
-    pairs = _source_pairs(shares, groups).select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(by_value).alias("rank"))
-    return pairs.unionByName(listed)
+    listed = named.select("g", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), "value").withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top_terms)
+    pairs = stored(_source_pairs(shares, groups), "source-pairs")
+    both_ways = pairs.select(F.col("a").alias("g"), F.col("b").alias("other"), "value").union(pairs.select("b", "a", "value"))
+    others = both_ways.join(sources.select(F.col("g").alias("other"), F.col("source").alias("item")), "other").select("g", F.lit("pair").alias("part"), "item", "value", F.row_number().over(by_value).alias("rank"))
+    return others.unionByName(listed).join(sources, "g").select("lang", "source", "part", "item", "value", "rank")
