@@ -36,6 +36,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Buckets in which shingles are counted to order them; any order gives right results.
 FREQUENCY_BUCKETS = 1 << 20
+_PACKED_BUCKETS = 1 << 14
 #: Sets alike share one prefix shingle, and one more for each so many that the smaller set has.
 SHINGLES_PER_SHARED = 20
 #: Words whose hashes a task keeps.
@@ -82,10 +83,17 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": seen, "n": total[seen]})
 
-    counts = texts.select("text").mapInPandas(counted, "bucket int, n long").groupBy("bucket").agg(F.floor(F.log2(F.sum("n"))).cast("int").alias("power")).toPandas()
-    powers = np.zeros(FREQUENCY_BUCKETS, np.uint8)
-    powers[counts["bucket"].to_numpy(np.int64)] = counts["power"]
-    return powers
+    def packed(rows: pd.DataFrame) -> pd.DataFrame:
+        powers = np.zeros(_PACKED_BUCKETS, np.uint8)
+        powers[rows["bucket"] % _PACKED_BUCKETS] = np.log2(rows["n"])
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "powers": [powers.tobytes()]})
+
+    counts = texts.select("text").mapInPandas(counted, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    parts = counts.withColumn("part", F.expr(f"bucket div {_PACKED_BUCKETS}").cast("int")).groupBy("part").applyInPandas(packed, "part int, powers binary")
+    powers = np.zeros((-(-FREQUENCY_BUCKETS // _PACKED_BUCKETS), _PACKED_BUCKETS), np.uint8)
+    for part, content in parts.collect():
+        powers[part] = np.frombuffer(content, np.uint8)
+    return powers.reshape(-1)[:FREQUENCY_BUCKETS]
 
 
 def prefix_length(n: int) -> int:
