@@ -4,13 +4,15 @@ The index is a written table of postings `(term, doc_id, pos)` for the terms tha
 the benchmark uses, over every document.  Each benchmark window (ten consecutive
 words, or a whole shorter item) is looked up from its two rarest terms: their
 postings, shifted by the term's place in the window, meet at the window's start.
-What is left is checked against the postings of all other terms.  Looking up rare
-terms first keeps very frequent words out of the search until few places are left.
+What is left is checked against the postings that its documents have of all other
+terms.  Looking up rare terms first keeps very frequent words, and most documents,
+out of the search until few places are left.
 
 Passages with added or exchanged words are found by proximity: all words
 of a window, in any order, with at most half as many other words between them.
 
-Null texts have no words.  Items without words match nothing.  Items with equal
+Texts are read whole, however long; other columns are ignored, and an empty table
+gives an empty result.  Null texts have no words.  Items without words match nothing.  Items with equal
 texts all match.  Items without an id are found and count as items, but have no
 name in the list.  A repeated document row gets the result of its `doc_id`.
 """
@@ -20,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketpairs.llm.text import NOT_WORD, lower_ascii, stored, whole
+from basketpairs.llm.text import NOT_WORD, if_small, lower_ascii, stored, whole
 
 WINDOW_WORDS = 10
 
@@ -43,7 +45,7 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
 
 def positional_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Postings `(term, doc_id, pos)` of the `vocabulary` terms in all documents, and each document's length as the place of the empty term."""
-    return docs.select("doc_id", F.posexplode(_terms("text")).alias("pos", "term")).join(vocabulary, "term").select("term", "doc_id", "pos")
+    return docs.select("doc_id", F.posexplode(_terms("text")).alias("pos", "term")).join(if_small(vocabulary), "term").select("term", "doc_id", "pos")
 
 
 def _window_terms(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -54,16 +56,21 @@ def _window_terms(windows: DataFrame, index: DataFrame) -> DataFrame:
     return placed.select("window", "length", "term", "offset", F.row_number().over(order).alias("rank"))
 
 
+def _postings_of(index: DataFrame, places: DataFrame) -> DataFrame:
+    """The postings of the documents that `places` names."""
+    return index.join(if_small(stored(places.select("doc_id").distinct(), "documents-to-verify")), "doc_id", "left_semi")
+
+
 def phrase_matches(windows: DataFrame, index: DataFrame) -> DataFrame:
     """`(doc_id, window, start, length)` for every exact occurrence of a window."""
     terms = stored(_window_terms(windows, index), "window-terms")
-    shifted = lambda r: terms.where(F.col("rank") == r).join(index, "term").select("doc_id", "window", "length", (F.col("pos") - F.col("offset")).alias("start"))
+    shifted = lambda r: index.join(if_small(terms.where(F.col("rank") == r)), "term").select("doc_id", "window", "length", (F.col("pos") - F.col("offset")).alias("start"))
     first, second = shifted(1), shifted(2).drop("length")
     met = first.join(second, ["doc_id", "window", "start"], "left_semi").unionByName(first.where("length = 1"))
     places = stored(met.where("start >= 0"), "phrase-candidates")
     rest = terms.where("rank > 2").select("window", "term", "offset")
     wanted = places.where("length > 2").join(rest, "window").select("doc_id", "window", "start", "length", "term", (F.col("start") + F.col("offset")).alias("pos"))
-    found = wanted.join(index, ["doc_id", "pos", "term"], "left_semi").groupBy("doc_id", "window", "start", "length").count()
+    found = wanted.join(_postings_of(index, places), ["doc_id", "pos", "term"], "left_semi").groupBy("doc_id", "window", "start", "length").count()
     return found.where(F.col("count") == F.col("length") - 2).drop("count").unionByName(places.where("length <= 2"))
 
 
@@ -76,20 +83,22 @@ def proximity_matches(windows: DataFrame, index: DataFrame, slop: int | Column =
     of_window = Window.partitionBy("window")
     each = _window_terms(windows, index).groupBy("window", "length", "term").agg(F.count("*").alias("times"), F.min("rank").alias("rank"))
     terms = stored(each.select("window", reach.alias("reach"), "length", "term", "times", F.row_number().over(of_window.orderBy("rank")).alias("rank"), F.count("*").over(of_window).alias("kinds")), "near-terms")
-    postings = lambda r: terms.where(F.col("rank") == r).join(index, "term").select("doc_id", "window", "length", "reach", "kinds", "pos", F.floor(F.col("pos") / F.col("reach")).alias("block"))
+    postings = lambda r: index.join(if_small(terms.where(F.col("rank") == r)), "term").select("doc_id", "window", "length", "reach", "kinds", "pos", F.floor(F.col("pos") / F.col("reach")).alias("block"))
     # Only places with the second rarest term in reach are looked at word by word.
     first = postings(1)
-    second = postings(2).select("doc_id", "window", F.col("pos").alias("other"), F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"))
-    met = first.join(second, ["doc_id", "window", "block"]).where(F.abs(F.col("pos") - F.col("other")) < F.col("reach"))
-    place = ["doc_id", "window", "length", "reach", "pos"]
+    around = first.withColumn("block", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)))
+    second = postings(2).select("doc_id", "window", "block", F.col("pos").alias("other"))
+    met = around.join(second, ["doc_id", "window", "block"]).where(F.abs(F.col("pos") - F.col("other")) < F.col("reach"))
+    place = ["doc_id", "window", "kinds", "reach", "pos"]
     anchors = stored(met.select(*place).unionByName(first.where("kinds = 1").select(*place)).distinct(), "near-candidates")
-    # Every span of `reach` words around the anchor is tried by its start.
     near = anchors.select("*", F.explode(F.expr("sequence(pos - reach + 1, pos + reach - 1)")).alias("at"))
-    held = near.join(index.withColumnRenamed("pos", "at"), ["doc_id", "at"]).join(terms.select("window", "term", "times"), ["window", "term"])
-    spans = held.select("doc_id", "window", "length", "pos", "term", "times", F.explode(F.expr("sequence(greatest(at, pos) - reach + 1, least(at, pos))")).alias("span"))
-    found = spans.groupBy("doc_id", "window", "length", "pos", "span", "term", "times").count()
-    full = found.groupBy("doc_id", "window", "length", "pos", "span").agg(F.sum(F.least("count", "times")).alias("held"))
-    return full.where("held = length").select("doc_id", "window", "pos").distinct()
+    held = near.join(_postings_of(index, anchors).withColumnRenamed("pos", "at"), ["doc_id", "at"]).join(if_small(terms.select("window", "term", "times")), ["window", "term"])
+    of_term = held.groupBy(*place, "term", "times").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    of_place = of_term.groupBy(*place).agg(F.collect_list(F.struct("times", "at")).alias("held")).where("size(held) = kinds")
+    # A span that holds all terms can be moved to start at one of their words.
+    full = F.expr("""exists(flatten(held.at), s -> s <= pos AND s > pos - reach
+        AND forall(held, t -> coalesce(get(filter(t.at, a -> a >= s), cast(t.times AS INT) - 1) < s + reach, false)))""")
+    return of_place.where(full).select("doc_id", "window", "pos")
 
 
 def _items_in(matches: DataFrame, windows: DataFrame) -> DataFrame:

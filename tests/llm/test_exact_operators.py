@@ -148,3 +148,16 @@ def test_empty_tables(spark, no_docs):
         brown_lm.score_texts(no_docs, no_docs),
     ):
         assert result.count() == 0
+
+
+def test_proximity_equals_a_search_of_every_span(spark):
+    """Made-up texts over few words, so that terms repeat and windows hold a term several times."""
+    rng = random.Random(21)
+    texts = [rng.choices("abcdefgh", k=rng.randint(0, 60)) for _ in range(40)]
+    items = [rng.choices("abcdefgh", k=5) for _ in range(12)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    windows = decontaminate.benchmark_windows(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string"))
+    index = decontaminate.positional_index(docs, spark.createDataFrame([(c,) for c in "abcdefgh"], "term string"))
+    found = decontaminate.proximity_matches(windows, index, slop=2).join(windows, "window").select("doc_id", F.concat_ws("", "terms").alias("w")).distinct()
+    holds = lambda t, w: any(all(t[s : s + 7].count(c) >= w.count(c) for c in w) for s in range(len(t)))
+    assert {tuple(r) for r in found.collect()} == {(k, "".join(w)) for k, t in enumerate(texts) for w in items if holds(t, w)}
