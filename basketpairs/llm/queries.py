@@ -64,9 +64,8 @@ def _held_out(every: int, remainder: int) -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels of four fifths of the documents."""
     docs = _documents(spark, tables_dir).select("doc_id", "text", "lang")
-    learned = docs.where(~_held_out(5, 0))
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    scores = toxicity.toxicity_scores(docs, learned.join(labels, "doc_id"), learned)
+    scores = toxicity.toxicity_scores(docs, labels.where(~_held_out(5, 0)), docs.where(~_held_out(5, 0)))
     return scores.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

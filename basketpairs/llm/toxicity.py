@@ -7,12 +7,16 @@ dimension of the embeddings starts from how much likelier toxic documents hold
 the bucket's words; the rest start at random.
 
 The threshold differs by language: it is set per language on all labelled documents
-outside that sample, from counts of their scores, and scores are shifted so that
-0.5 is the threshold.
+outside that sample, from counts of their scores, and drawn towards the common
+threshold where few of them are toxic.  Scores are shifted so that 0.5 is the
+threshold.  Each text is read once for this: labels only meet the small table of scores.
 The language is told from the text itself, never from a column.
 
 Null and empty texts are scored like a text without known words.  Null labels are
 not learned from; with labels of one kind only, all scores are that kind's share.
+Texts are read whole, repeated rows are scored alike, ties in the choice of the
+sample go to the smaller doc_id, other columns are ignored, and an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketpairs.llm.langid import TextVectors, closest_language, language_profiles
-from basketpairs.llm.text import whole
+from basketpairs.llm.text import stored, whole
 
 #: Labelled documents that the network is trained on.
 TRAINING_DOCUMENTS = 8_000
@@ -37,8 +41,8 @@ FILTERS = 8
 WIDTHS = (1, 2, 3)
 #: Documents of the sample that must hold a bucket before it gets an embedding.
 MIN_DOCUMENTS = 3
-#: Toxic documents that a language needs for a threshold of its own.
-MIN_TOXIC = 20
+#: The common threshold weighs as much as so many toxic documents of a language.
+COMMON_WEIGHT = 20
 #: Steps per unit in which scores are counted to set the thresholds.
 STEPS = 50
 
@@ -137,46 +141,44 @@ def best_threshold(counts: pd.DataFrame) -> float:
     return float((steps[k] + below) / 2 / STEPS)
 
 
-def thresholds(labelled: DataFrame, net: TextNetwork, profiles) -> tuple[float, dict[str, float]]:
-    """The common threshold, and those of the languages with enough toxic texts, from all of `labelled` (`text, toxic`)."""
+def thresholds(labelled: DataFrame) -> tuple[float, dict[str, float]]:
+    """The common threshold, and that of each language with toxic texts, from all of `labelled` (`lang, logit, toxic`)."""
+    steps = labelled.groupBy("lang", F.floor(F.col("logit") * STEPS).cast("int").alias("step"))
+    counts = steps.agg(F.sum(F.col("toxic").cast("long")).alias("toxic"), F.count("*").alias("n")).toPandas()
+    common, limits = best_threshold(counts), {}
+    for lang, own in counts.groupby("lang"):
+        toxic = int(own["toxic"].sum())
+        if toxic:
+            limits[lang] = (toxic * best_threshold(own) + COMMON_WEIGHT * common) / (toxic + COMMON_WEIGHT)
+    return common, limits
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vectors = TextVectors()
-        for rows in batches:
-            own = list(rows["text"])
-            steps = np.floor(np.clip([net.logit(t) for t in own], -30, 30) * STEPS).astype(int)
-            seen = pd.DataFrame({"lang": list(closest_language(own, vectors, profiles)[0]), "step": steps, "toxic": rows["toxic"].to_numpy(), "n": 1})
-            yield seen.groupby(["lang", "step"], as_index=False).sum()
 
-    texts = labelled.select(whole("text").alias("text"), F.col("toxic").cast("long").alias("toxic"))
-    parts = texts.mapInPandas(counted, "lang string, step int, toxic long, n long")
-    counts = parts.groupBy("lang", "step").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).toPandas()
-    return best_threshold(counts), {g: best_threshold(c) for g, c in counts.groupby("lang") if c["toxic"].sum() >= MIN_TOXIC}
-
-
-def toxicity_scores(docs: DataFrame, labelled: DataFrame, languages: DataFrame) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, languages: DataFrame) -> DataFrame:
     """`doc_id, score` for every row of `docs` (`doc_id, text`); a score of 0.5 or more means toxic.
 
-    `labelled` has `doc_id, text, toxic`; `languages` has `text, lang` to learn the languages from.
+    `labels` has `doc_id, toxic` for the documents to learn from; `languages` has
+    `text, lang` to learn the languages from.
     """
-    labelled = labelled.where("toxic IS NOT NULL")
+    labels = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
     # A quarter of the documents is never trained on, so that small tables have some left for the thresholds.
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    sample = labelled.select("doc_id", whole("text").alias("text")).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
-    labels, texts = sample["toxic"].to_numpy(np.float64), list(sample["text"])
+    chosen = stored(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS), "training-labels")
+    texts = docs.select("doc_id", whole("text").alias("text"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
+    toxic, own = sample["toxic"].to_numpy(np.float64), list(sample["text"])
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    if len(set(labels)) < 2:
-        return docs.select("doc_id", F.lit(float(labels.mean()) if len(labels) else 0.0).alias("score"))
-    profiles, net = language_profiles(languages), TextNetwork.train(texts, labels)
-    rest = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_anti")
-    common, limits = thresholds(rest, net, profiles)
+    if len(set(toxic)) < 2:
+        return docs.select("doc_id", F.lit(float(toxic.mean()) if len(toxic) else 0.0).alias("score"))
+    profiles, net = language_profiles(languages), TextNetwork.train(own, toxic)
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vectors = TextVectors()
         for rows in batches:
             own = list(rows["text"])
-            shift = np.array([limits.get(g, common) for g in closest_language(own, vectors, profiles)[0]])
-            z = np.clip(np.array([net.logit(t) for t in own]) - shift, -30, 30)
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "score": 1 / (1 + np.exp(-z))})
-
-    return docs.select("doc_id", whole("text").alias("text")).mapInPandas(scored, f"doc_id {id_type}, score double")
+            logits = np.clip(np.array([net.logit(t) for t in own], float), -30, 30)
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "lang": list(closest_language(own, vectors, profiles)[0]), "logit": logits})
+
+    logits = stored(texts.mapInPandas(rated, f"doc_id {id_type}, lang string, logit double"), "text-logits")
+    rest = labels.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_anti")
+    common, limits = thresholds(logits.join(rest, "doc_id"))
+    limit = F.coalesce(F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("lang")], F.lit(common)) if limits else F.lit(common)
+    return logits.select("doc_id", (1 / (1 + F.exp(limit - F.col("logit")))).alias("score"))

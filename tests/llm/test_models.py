@@ -40,7 +40,7 @@ def test_texts_without_letters_have_no_language(docs, rows, no_docs):
 
 def test_toxic_held_out_texts(labelled):
     train, rest = labelled.where("doc_id % 3 > 0"), labelled.where("doc_id % 3 = 0")
-    scored = toxicity.toxicity_scores(rest, train, train).join(rest, "doc_id")
+    scored = toxicity.toxicity_scores(labelled, train.select("doc_id", "toxic"), train).join(rest, "doc_id")
     assert scored.where("(score >= 0.5) = (toxic = 1)").count() >= 0.95 * rest.count()
 
 
@@ -54,6 +54,22 @@ def test_every_language_gets_its_threshold_from_all_labels(labelled, monkeypatch
     assert used == 500 and set(limits) == {"aa", "bb"}
 
 
+def test_few_toxic_texts_move_a_threshold_little(spark):
+    """Made-up scores: toxic texts of both languages lie above 4, in one language there are 200 of them, in the other two."""
+    rows = [(g, x + k / 1000, t) for g, n in (("many", 200), ("few", 2)) for k in range(n) for x, t in ((4.0, 1), (2.0, 0))]
+    rows += [("other", k / 100, int(k > 50)) for k in range(100) for _ in range(20)]
+    common, limits = toxicity.thresholds(spark.createDataFrame(rows, "lang string, logit double, toxic int"))
+    assert abs(limits["few"] - common) < 0.3 < abs(limits["many"] - common)
+
+
+def test_toxicity_of_odd_texts(docs, rows, labelled, no_docs):
+    labels = labelled.select("doc_id", "toxic")
+    both = labelled.select("doc_id", "text").unionByName(docs.selectExpr("doc_id + 1000 AS doc_id", "text"))
+    got = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(both, labels, labelled).collect()}
+    assert len(got) == 600 + len(rows) and all(0 <= x <= 1 for x in got.values())
+    assert toxicity.toxicity_scores(no_docs, labels, labelled).count() == 0
+
+
 def test_toxicity_without_labels(docs, no_docs):
     from pyspark.sql import functions as F
 
