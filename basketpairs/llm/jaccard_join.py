@@ -6,8 +6,8 @@ shingles, so only these prefixes are compared.  Documents with equal sets are on
 node, and nodes of equal size and prefix are one group.
 
 Copies of one text could form a square number of pairs.  What is asked for is only
-which documents are connected, so each group first meets one group with which it
-shares prefix shingles, and its own nodes meet its first one.  After that only pairs
+which documents are connected, so each group first meets the most central group
+with which it shares prefix shingles, and its own nodes meet its first one.  After that only pairs
 of groups that are not yet connected are left.  They are filtered by size and by the
 number of shared prefix shingles, expanded to their nodes, and each pair of nodes is
 verified on the whole sets.
@@ -38,7 +38,7 @@ MIN_PERCENT = 80
 FREQUENCY_BUCKETS = 1 << 20
 _PACKED_BUCKETS = 1 << 14
 #: Sets alike share one prefix shingle, and one more for each so many that the smaller set has.
-SHINGLES_PER_SHARED = 20
+SHINGLES_PER_SHARED = 40
 #: Words whose hashes a task keeps.
 WAITING_WORDS = 500_000
 
@@ -161,10 +161,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     prefixes = filled.select("row", "n", "prefix").join(if_small(stored(nodes.select(F.col("g").alias("row")).distinct(), "groups")), "row", "left_semi")
     shingles = stored(prefixes.select(F.col("row").alias("g"), "n", F.explode("prefix").alias("shingle")), "prefix-shingles")
-    often = shingles.groupBy("shingle").agg(F.count("*").alias("k"), F.min(F.struct(F.xxhash64("g").alias("h"), F.col("g").alias("first"), F.col("n").alias("m"))).alias("f")).where("k > 1")
-    index = stored(shingles.join(often.select("shingle", "f.first", "f.m"), "shingle"), "shared-prefix-shingles")
-
-    met = index.where("g <> first").groupBy("g", "n", "first", "m").agg(F.count("*").alias("shared")).where(_may_be_alike("n", "m", "shared"))
+    often = shingles.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
+    index = stored(shingles.join(often, "shingle", "left_semi"), "shared-prefix-shingles")
+
+    # The text that others are copied from has the fewest shingles of its own: of the groups with a shingle, all others meet that one.
+    central = index.groupBy("g").agg(F.count("*").alias("held"))
+    rated = index.join(central, "g")
+    first = rated.groupBy("shingle").agg(F.max(F.struct("held", F.xxhash64("g").alias("h"), "g", "n")).alias("f")).select("shingle", F.col("f.g").alias("first"), F.col("f.n").alias("m"))
+    met = index.join(first, "shingle").where("g <> first").groupBy("g", "n", "first", "m").agg(F.count("*").alias("shared")).where(_may_be_alike("n", "m", "shared"))
     partner = met.groupBy("g").agg(F.max_by("first", F.struct("shared", "first")).alias("b"))
     links = _verified(partner.select(F.col("g").alias("a"), "b").unionByName(nodes.where("node <> g").select(F.col("node").alias("a"), F.col("g").alias("b"))), texts)
 
