@@ -56,15 +56,19 @@ def attached_value(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return sums.withColumn("mean_attached_cents", F.col("attached_cents").cast("double") / F.col("orders"))
 
 
+#: Baskets that two products must share to be recommended together; fewer may be chance.
+MIN_SHARED_BASKETS = 3
+
+
 def recommendations(purchases: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """`(product_id, rank, recommended_id, source, orders)`: up to `k` other products for every listed one.
 
-    Products bought together come first, by shared orders; then best sellers of
-    the same category.  Ties go to the smaller id.  Only listed products take part.
+    Products that share at least `MIN_SHARED_BASKETS` orders come first, by shared
+    orders; then best sellers of the same category.  Ties go to the smaller id.  Only listed products take part.
     """
     listed = products.select("product_id", "category")
     items = distinct_items(purchases).join(listed.select("product_id"), "product_id", "left_semi")
-    partners = symmetric_counts(co_purchase_counts(items)).select("product_id", F.col("partner_id").alias("recommended_id"), F.col("co_purchase_count").alias("orders"))
+    partners = symmetric_counts(co_purchase_counts(items)).select("product_id", F.col("partner_id").alias("recommended_id"), F.col("co_purchase_count").alias("orders")).where(F.col("orders") >= MIN_SHARED_BASKETS)
     best_first = [F.desc("orders"), F.asc("recommended_id")]
     together = top_k_by(partners, "product_id", best_first, k).drop("rank").withColumn("source", F.lit("together"))
 

@@ -854,14 +854,16 @@ def attached_basket_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 RECOMMENDATION_TABLE_JOB_SQL = """
 WITH items AS (
   SELECT DISTINCT order_id, product_id FROM purchases SEMI JOIN products USING (product_id) WHERE order_id IS NOT NULL),
-entries AS (
+together AS (
   SELECT a.product_id, b.product_id AS recommended_id, 'together' AS source, count(*) AS orders
-  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2 HAVING count(*) >= 3),
+entries AS (
+  SELECT * FROM together
   UNION ALL
   SELECT p.product_id, q.product_id, 'category', s.orders
   FROM products p JOIN products q ON p.category = q.category AND p.product_id <> q.product_id
   JOIN (SELECT product_id, count(*) AS orders FROM items GROUP BY 1) s ON s.product_id = q.product_id
-  WHERE NOT EXISTS (SELECT 1 FROM items a JOIN items b USING (order_id) WHERE a.product_id = p.product_id AND b.product_id = q.product_id)),
+  WHERE NOT EXISTS (SELECT 1 FROM together t WHERE t.product_id = p.product_id AND t.recommended_id = q.product_id)),
 ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY source DESC, orders DESC, recommended_id) AS INTEGER) AS rank
   FROM entries)

@@ -28,17 +28,23 @@ def test_flagship_plan(spark, sf001):
 def test_failed_recommendation_run_leaves_the_previous_table(spark, workdir):
     from basketpairs.plans.jobs import latest_finished_run, recommendation_table_job
 
-    purchases = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (2, 12)], "order_id long, product_id long")
-    products = spark.createDataFrame([(10, "a", 5), (11, "a", 5), (12, None, 5), (13, "a", 5)], "product_id long, category string, price_cents long")
+    # Product 10 shares three orders with 11, two with 12 and one with 14; only three are enough.
+    baskets = [(10, 11)] * 3 + [(10, 12)] * 2 + [(10, 14)]
+    purchases = spark.createDataFrame([(i, p) for i, b in enumerate(baskets, 1) for p in b], "order_id long, product_id long")
+    listed = [(10, "a", 5), (11, "a", 5), (12, None, 5), (13, "a", 5), (14, "a", 5)]
+    products = spark.createDataFrame(listed, "product_id long, category string, price_cents long")
     finished = recommendation_table_job(purchases, products, workdir)
     rows = {(r["product_id"], r["rank"]): (r["recommended_id"], r["source"], r["orders"]) for r in spark.read.parquet(finished).collect()}
     assert rows == {
-        (10, 1): (11, "together", 1),
-        (10, 2): (12, "together", 1),
-        (11, 1): (10, "together", 1),
-        (12, 1): (10, "together", 1),
-        (13, 1): (10, "category", 2),
-        (13, 2): (11, "category", 1),
+        (10, 1): (11, "together", 3),
+        (10, 2): (14, "category", 1),
+        (11, 1): (10, "together", 3),
+        (11, 2): (14, "category", 1),
+        (13, 1): (10, "category", 6),
+        (13, 2): (11, "category", 3),
+        (13, 3): (14, "category", 1),
+        (14, 1): (10, "category", 6),
+        (14, 2): (11, "category", 3),
     }
     broken = purchases.withColumn("product_id", F.when(F.col("order_id") < 2, F.col("product_id")).otherwise(F.raise_error(F.lit("unreadable")).cast("long")))
     with pytest.raises(Exception, match="unreadable"):

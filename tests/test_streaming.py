@@ -187,6 +187,16 @@ def test_days_close_by_arrival_time_and_are_published_again(spark, workdir):
     assert seen[:4] == [set(), {first}, {first}, {first, first + dt.timedelta(days=1)}]
 
 
+def test_dropped_rows_close_days_and_unfinished_folders_are_passed_over(spark, workdir):
+    out, day = f"{workdir}/daily", 24 * 60
+    batches = [[(1, 5, 0, 1), (1, 6, 1, 2)], [(1, 7, 0, 2 * day + 5)], [(None, 7, 0, 3 * day)]]
+    seen = [S.closed_days(spark, out).count() for _ in _arrive_and_run(spark, workdir, batches, lambda src: S.stream_daily_pair_counts(spark, src, f"{workdir}/ck", out))]
+    assert seen == [0, 0, 1]
+    [last] = [n for n in os.listdir(f"{out}/closed") if os.listdir(f"{out}/closed/{n}") and n.endswith("=2")]
+    os.rename(f"{out}/closed/{last}/_SUCCESS", f"{workdir}/marker")
+    assert S.closed_days(spark, out).count() == 0
+
+
 def test_new_items_of_a_large_basket_pair_in_blocks(spark):
     rows = [(1, p, p % 3 == 0, 40) for p in range(40)]
     items = spark.createDataFrame(rows, "order_id LONG, product_id LONG, is_new BOOLEAN, n_products INT")

@@ -194,3 +194,18 @@ def test_checked_lines_are_stored_side_by_side(spark, workdir):
     quarantine = store_checked_lines(lines, f"{workdir}/checked")
     assert sorted(map(tuple, spark.read.parquet(quarantine).collect())) == [("a.csv", 2, "1;6", "field_count"), ("a.csv", 3, "", "blank")]
     assert sorted(map(tuple, spark.read.parquet(f"{workdir}/checked/purchases").collect())) == [("a.csv", 1, 1, 5), ("b.csv", 1, 2, 7)]
+
+
+def test_tolerant_job_starts_again_after_a_stop(spark, workdir, monkeypatch):
+    from basketpairs.plans import jobs
+
+    spark.createDataFrame([("1,5",), ("1,6",), ("x",)], "value string").coalesce(1).write.text(f"{workdir}/in")
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(jobs, "write_pair_counts", stopped)
+        co_purchase_job_quarantine(spark, f"{workdir}/in", f"{workdir}/out")
+    refused = co_purchase_job_quarantine(spark, f"{workdir}/in", f"{workdir}/out")
+    assert spark.read.parquet(refused).count() == 1
