@@ -1,28 +1,32 @@
 """Quality rules whose thresholds follow each language and source.
 
 Every document gets a few shares (symbols, repeated words, repeated lines, word
-length).  Quantile sketches per language and source, which Spark merges across
-tasks, say what is usual there; a document is rejected when a share lies far
-outside.  Sources with few documents use the merged sketch of their language.
+length).  Quantile sketches per language and source say what is usual among the
+documents that pass the base rules; one is rejected when a share lies far outside.
+A sketch counts documents in steps of about 2% of a share's value, so sketches add up
+across tasks, and the same documents always give the same limits.  Each source's
+sketch is blended with that of its language, which counts as much as
+`LANGUAGE_WEIGHT` documents, so it decides little in a large source.
 
 Null text counts as no words.  Documents without words fail the base rules.
 Null languages and sources form groups of their own.  Repeated rows are judged
-one by one; an empty table gives an empty result.
+one by one, texts are read whole, other columns are ignored, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketpairs.llm.text import let, stored, whole, words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Documents a source needs before its own quantiles are used instead of its language's.
-MIN_SOURCE_DOCUMENTS = 200
-#: How many times the distance between median and quartile a share may lie beyond the median.
-SPREAD = 6.0
+#: Documents that the language's sketch counts as, beside the source's own.
+LANGUAGE_WEIGHT = 200
+#: How many times the distance between the median and the outer tenth a share may lie beyond the median.
+SPREAD = 3.0
 #: Distance from the median that is always allowed, by share.
 ALWAYS_ALLOWED = {"symbol_share": 0.1, "repeat_share": 0.2, "dup_line_share": 0.35, "word_length": 1.5}
 
@@ -87,38 +91,48 @@ def text_features(docs: DataFrame) -> DataFrame:
     )
 
 
-def source_thresholds(features: DataFrame) -> DataFrame:
-    """For each `lang, source`: the lowest and highest allowed value of every share."""
-    shares = list(ALWAYS_ALLOWED)
-    by_source = features.groupBy("lang", "source").agg(F.count("n_words").alias("n"), *(F.kll_sketch_agg_double(s).alias(s) for s in shares))
-    by_source = stored(by_source, "quality-sketches")
-    by_lang = by_source.groupBy(F.col("lang").alias("l")).agg(*(F.kll_merge_agg_double(s).alias(f"lang_{s}") for s in shares))
-    joined = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("l")))
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
+def _step(share: Column) -> Column:
+    """The step of a share in a sketch; about 1,000 steps hold every value that occurs."""
+    return F.floor(50 * F.log1p(100 * share)).cast("int")
 
-    def bounds(s: str) -> list[Column]:
-        sketch = F.when(F.col("n") >= MIN_SOURCE_DOCUMENTS, F.col(s)).otherwise(F.col(f"lang_{s}"))
-        at = lambda q: F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
-        low, mid, high = at(0.25), at(0.5), at(0.75)
-        # Each side is measured by the quartile of the other, which the outliers of this side don't reach.
-        return [
-            (mid - SPREAD * (high - mid) - ALWAYS_ALLOWED[s]).alias(f"low_{s}"),
-            (mid + SPREAD * (mid - low) + ALWAYS_ALLOWED[s]).alias(f"high_{s}"),
-        ]
 
-    return joined.select(F.col("lang").alias("t_lang"), F.col("source").alias("t_source"), *(b for s in shares for b in bounds(s)))
+def _value(step: Column) -> Column:
+    return F.expm1(step / 50) / 100
+
+
+def source_thresholds(features: DataFrame) -> DataFrame:
+    """For each `lang, source`: the lowest and highest allowed value of every share."""
+    steps = F.explode(F.array(*(F.struct(F.lit(s).alias("share"), _step(F.col(s)).alias("step")) for s in ALWAYS_ALLOWED)))
+    each = features.where(~_base_failed()).select("lang", "source", steps.alias("x")).select("lang", "source", "x.*").where("step IS NOT NULL")
+    by_source = stored(each.groupBy("lang", "source", "share", "step").agg(F.count("*").alias("n")), "quality-sketches")
+    by_lang = by_source.groupBy(F.col("lang").alias("l"), "share", "step").agg(F.sum("n").alias("n"))
+    by_lang = by_lang.select("l", "share", "step", (LANGUAGE_WEIGHT * F.col("n") / F.sum("n").over(Window.partitionBy("l", "share"))).alias("n"))
+    sources = by_source.select("lang", "source").distinct()
+    shared = sources.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).drop("l").select("lang", "source", "share", "step", "n")
+    blended = by_source.withColumn("n", F.col("n").cast("double")).unionByName(shared).groupBy("lang", "source", "share", "step").agg(F.sum("n").alias("n"))
+    sketch = Window.partitionBy("lang", "source", "share")
+    until = blended.withColumn("until", F.sum("n").over(sketch.orderBy("step"))).withColumn("total", F.max("until").over(sketch))
+    at = lambda q: _value(F.min(F.when(F.col("until") >= q * F.col("total"), F.col("step"))))
+    quantiles = until.groupBy("lang", "source", "share").agg(at(0.1).alias("low"), at(0.5).alias("mid"), at(0.9).alias("high"))
+    of = lambda s, side: F.max(F.when(F.col("share") == s, F.col("mid") + SPREAD * (F.col(side) - F.col("mid"))))
+    bounds = (b for s, free in ALWAYS_ALLOWED.items() for b in ((of(s, "low") - free).alias(f"low_{s}"), (of(s, "high") + free).alias(f"high_{s}")))
+    return quantiles.groupBy(F.col("lang").alias("t_lang"), F.col("source").alias("t_source")).agg(*bounds)
 
 
 def quality_verdicts(features: DataFrame, thresholds: DataFrame) -> DataFrame:
     """`features` with `base_failed` (too short or repetitive) and `kept` (usual for its language and source)."""
     same = F.col("lang").eqNullSafe(F.col("t_lang")) & F.col("source").eqNullSafe(F.col("t_source"))
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     usual = F.lit(True)
     for s in ALWAYS_ALLOWED:
         usual = usual & F.coalesce(F.col(s).between(F.col(f"low_{s}"), F.col(f"high_{s}")), F.lit(True))
     return (
         features.join(thresholds, same, "left")
-        .withColumn("base_failed", base_failed)
-        .withColumn("kept", ~base_failed & usual)
+        .withColumn("base_failed", _base_failed())
+        .withColumn("kept", ~_base_failed() & usual)
         .select(*features.columns, "base_failed", "kept")
     )
 
