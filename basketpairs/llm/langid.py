@@ -13,7 +13,9 @@ document is `und`.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,9 +33,10 @@ BATCH_CHARS = 1 << 20
 _SYMBOLS = 64
 
 
+@lru_cache(maxsize=1)
 def _symbol_table() -> np.ndarray:
-    table = np.zeros(1 << 16, np.int32)
-    for point in range(1 << 16):
+    table = np.zeros(sys.maxunicode + 1, np.int32)
+    for point in range(sys.maxunicode + 1):
         letter = chr(point).lower()[0]
         if letter.isalpha():
             table[point] = ord(letter) - 96 if "a" <= letter <= "z" else 27 + ord(letter) % (_SYMBOLS - 27)
@@ -54,7 +57,7 @@ class TextVectors:
 
     def _triples(self, text: str) -> np.ndarray:
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        s = self.symbols[np.minimum(points, 0xFFFF)]
+        s = self.symbols[points]
         s = np.concatenate([[0], s[np.concatenate([[True], (s[1:] | s[:-1]) != 0])] if len(s) else s, [0]])
         triples = (s[:-2] * _SYMBOLS + s[1:-1]) * _SYMBOLS + s[2:]
         return triples[s[1:-1] != 0]

@@ -38,6 +38,14 @@ def test_texts_without_letters_have_no_language(docs, rows, no_docs):
     assert {r["lang_pred"] for r in langid.identify_language(docs, langid.language_profiles(no_docs)).collect()} == {"und"}
 
 
+def test_letters_beyond_the_first_plane_have_a_language(spark):
+    """Made-up words in Adlam letters and rare Chinese characters, beside Latin ones."""
+    rows = [(1, "\U0001e922\U0001e923\U0001e924 \U0001e925\U0001e922", "ff"), (2, "\U00020000\U00020021\U00020042", "zh"), (3, "some words", "en"), (4, "\U0001f600 12", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = langid.identify_language(docs, langid.language_profiles(docs))
+    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {1: "ff", 2: "zh", 3: "en", 4: "und"}
+
+
 def test_toxic_held_out_texts(labelled):
     train, rest = labelled.where("doc_id % 3 > 0"), labelled.where("doc_id % 3 = 0")
     scored = toxicity.toxicity_scores(labelled, train.select("doc_id", "toxic"), train).join(rest, "doc_id")
