@@ -2,30 +2,39 @@
 
 The probability of a word is that of its class after the class before, times that
 of the word within its class.  Exchange clustering assigns a class to every word
-of the training texts, in two steps.  The most frequent words (those with at least
+of the training texts, in two steps.  The leading words (those with at least
 1/`HEAD_SHARE` of all tokens, so at most `HEAD_SHARE` words) and groups of all
 others by their last letters are exchanged one by one in memory, which gives the
-classes to start from.  Then all words move at once, in rounds over the table of
-word pairs: each goes to the class that fits the classes of its neighbours best,
-until a round no longer raises what neighbouring classes tell about each other.
+classes to start from.  Then all other words move at once, in rounds: each goes to
+the class that fits the classes of its neighbours best, until a round no longer
+raises what neighbouring classes tell about each other.
+
+The neighbours of every word are gathered once, into one row.  A frequent neighbour
+(with at least 1/`FREQUENT_SHARE` of all tokens) stands there by its number, any other
+by the group of its last letters.  Rounds only read these rows and exchange classes of
+frequent words and groups, whose number is bounded, so they move no word pairs.
 
 Counts cover every training text.  Unseen words and class pairs get the mass that
 absolute discounting takes from the seen ones; an unseen word has the class of
 most words with its ending.  Counts and classes of frequent words travel to the
-tasks, as their number is bounded; all other words meet theirs in a join.
+tasks; all other words meet theirs in a join.
 
-Null texts count as empty: one end token.  Repeated rows are scored alike and
-count each time.  Without training texts every base score is 0.
+Null texts count as empty: one end token.  Very long texts are read whole.  Repeated
+rows are scored alike and count each time.  A word that fits two classes equally
+well takes the first.  Without training texts every base score is 0; an empty table
+gives an empty result.  Columns besides `doc_id` and `text` are not read.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +43,7 @@ from basketpairs.llm.text import stored, whole
 #: The token at the end of each text; no word holds a line end.
 END = b"\n"
 HEAD_SHARE = 2_000
-#: Words with 1/FREQUENT_SHARE of all tokens are scored without a join.
+#: Words with 1/FREQUENT_SHARE of all tokens are known to every task.
 FREQUENT_SHARE = 500_000
 ENDING_GROUPS = 256
 #: Words whose counts or numbers a task keeps in memory at a time.
@@ -42,9 +51,9 @@ WAITING_WORDS = 500_000
 CLASSES = 48
 DISCOUNT = 0.6
 MAX_SWEEPS = 20
-#: Rounds over all words end when the fit of the classes rises by less than this share.
-LEAST_GAIN = 0.01
-#: Tokens whose pairs a task adds up at a time.
+#: Rounds over all words end when the fit of the classes rises by no more than this share.
+LEAST_GAIN = 0.001
+#: Tokens whose neighbours a task gathers at a time.
 WAITING_TOKENS = 4_000_000
 
 
@@ -165,46 +174,115 @@ class Places(dict):
         return place
 
 
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """`(a, b, n)`: how often word `b` follows word `a`, by their ids; a pair has a row for each part of the texts that holds it."""
+def _neighbour_rows(ids: np.ndarray, codes: np.ndarray, row: np.ndarray, near: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """One row per word; `row` names the word of each neighbour, in ascending order."""
+    ends = pa.array(np.searchsorted(row, np.arange(len(ids) + 1)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (near, n)]
+    return pa.record_batch([pa.array(ids), pa.array(codes.astype(np.int32)), *lists], ["id", "code", "near", "n"])
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _neighbour_arrays(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The ids and codes of the words in some rows, and the row, code and count of each neighbour."""
+    ends = rows["near"].offsets.to_numpy()
+    near, n = (rows[k].flatten().to_numpy().astype(np.int64) for k in ("near", "n"))
+    return rows["id"].to_numpy(), rows["code"].to_numpy(), np.repeat(np.arange(len(rows)), np.diff(ends)), near, n
+
+
+def word_neighbours(docs: DataFrame, frequent: list[bytes], head: int) -> DataFrame:
+    """`(id, code, near, n)`: each word with the words before and after it, and how often; the first `head` frequent words have no row.
+
+    A word's code is its place in `frequent`, or that list's length plus its ending group.
+    Neighbours after the word have the number of all codes added to theirs.
+    A word holds less than 1/`HEAD_SHARE` of all tokens, and its row at most each code twice.
+    """
+    width = len(frequent) + ENDING_GROUPS
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = Numbered(frequent, len(frequent))
         places, parts, held = Places(), [], 0
 
-        def table() -> pd.DataFrame:
-            codes, n = np.unique(np.concatenate([*parts, np.zeros(0, np.int64)]), return_counts=True)
-            ids = word_ids(list(places))
-            return pd.DataFrame({"a": ids[codes >> 32], "b": ids[codes & 0xFFFFFFFF], "n": n})
+        def table() -> pa.RecordBatch:
+            words, flat = list(places), np.concatenate([*parts, np.zeros(0, np.int64)])
+            codes = numbers.of(words)
+            own = np.flatnonzero(codes[flat] >= head)
+            pairs = np.concatenate([flat[own] << 32 | codes[flat[own - 1]], flat[own] << 32 | codes[flat[own + 1]] + width]) if len(own) else own
+            pairs, n = np.unique(pairs, return_counts=True)
+            listed, row = np.unique(pairs >> 32, return_inverse=True)
+            return _neighbour_rows(word_ids(words)[listed], codes[listed], row, pairs & 0xFFFFFFFF, n)
 
         for rows in batches:
-            for text in rows["text"]:
+            for text in rows["text"].to_pylist():
                 tokens = [END, *text.lower().split(), END]
-                at = np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
-                parts.append(at[:-1] << 32 | at[1:])
-                held += len(at)
+                parts.append(np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens)))
+                held += len(tokens)
                 if held >= WAITING_TOKENS or len(places) >= WAITING_WORDS:
                     yield table()
                     places, parts, held = Places(), [], 0
-        yield table()
-
-    return docs.select(whole("text").cast("binary").alias("text")).mapInPandas(counted, "a long, b long, n long")
-
-
-def neighbour_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """`(id, own, k, n)`: each word's class, and arrays of how often its neighbours have class `k`; those after it count from `CLASSES` on."""
-    side = lambda word, other, first: pairs.join(classes.select(F.col("id").alias(other), (F.col("own") + first).alias("k")).hint("shuffle_hash"), other).select(F.col(word).alias("id"), "k", "n")
-    counts = side("b", "a", 0).unionByName(side("a", "b", CLASSES)).groupBy("id", "k").agg(F.sum("n").alias("n"))
-    listed = counts.groupBy("id").agg(F.collect_list(F.struct("k", "n")).alias("near"))
-    return listed.join(classes, "id").select("id", "own", F.col("near.k").alias("k"), F.col("near.n").alias("n"))
+        if parts:
+            yield table()
 
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of one word follow each other; the last word of a batch stays open."""
+        waiting = None
+        for rows in batches:
+            if not len(rows):
+                continue
+            ids, codes, row, near, n = _neighbour_arrays(pa.concat_batches([waiting, rows.select(waiting.schema.names)]) if waiting else rows)
+            first = np.concatenate([[True], ids[1:] != ids[:-1]])
+            pairs, at = np.unique((np.cumsum(first) - 1)[row] << 32 | near, return_inverse=True)
+            every = _neighbour_rows(ids[first], codes[first], pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(at, n))
+            yield every.slice(0, len(every) - 1)
+            waiting = pa.record_batch([pa.concat_arrays([c]) for c in every.slice(len(every) - 1).columns], every.schema.names)
+        if waiting:
+            yield waiting
+
+    schema = "id long, code int, near array<int>, n array<int>"
+    parts = docs.select(whole("text").cast("binary").alias("text")).mapInArrow(gathered, schema)
+    return parts.repartition("id").sortWithinPartitions("id").mapInArrow(merged, schema)
+
+
+def best_classes(rows: pa.RecordBatch, known: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each word the class that its neighbours' classes make likeliest; `known` has the class of each code."""
+    _, _, row, near, n = _neighbour_arrays(rows)
+    side, code = np.divmod(near, len(known))
+    seen = np.bincount(row * 2 * CLASSES + side * CLASSES + known[code], n, len(rows) * 2 * CLASSES)
+    return (seen.reshape(-1, 2 * CLASSES) @ weights).argmax(axis=1)
+
+
+def _round(neighbours: DataFrame, known: np.ndarray, weights: np.ndarray, head: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What a pass over all words finds under the present classes.
+
+    Returns the counts of class pairs whose classes are both certain, those of a neighbour's
+    ending group before a class, the tokens of each ending group by class, and the next
+    classes of frequent words (-1: no row).  Rare words always have their best class.
+    """
+    frequent = len(known) - ENDING_GROUPS
+    groups, sizes = CLASSES**2, CLASSES**2 + ENDING_GROUPS * CLASSES
+    moves = sizes + ENDING_GROUPS * CLASSES
 
-def class_pairs(near: DataFrame) -> np.ndarray:
-    """How often each class follows each other one."""
-    table = np.zeros((CLASSES, CLASSES))
-    each = near.select("own", F.explode(F.arrays_zip("k", "n")).alias("x")).where(F.col("x.k") < CLASSES)
-    for before, own, n in each.groupBy("x.k", "own").agg(F.sum("x.n")).collect():
-        table[before, own] = n
-    return table
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(moves, np.int64)
+        for rows in batches:
+            _, codes, row, near, n = _neighbour_arrays(rows)
+            best, listed = best_classes(rows, known, weights), codes < frequent
+            own = np.where(listed, known[codes], best)
+            side, code = np.divmod(near, len(known))
+            to, other = own[row], known[code]
+            # Each pair of neighbours counts once: in the row of its second word, or of its first if the second has none.
+            sure, group, after = (side == 0) & (code < frequent), (side == 0) & (code >= frequent), (side == 1) & (code < head)
+            cell = np.concatenate([(other * CLASSES + to)[sure], (to * CLASSES + other)[after], (groups + (code - frequent) * CLASSES + to)[group]])
+            cells += np.bincount(cell, np.concatenate([n[sure], n[after], n[group]]), moves).astype(np.int64)
+            tokens = np.bincount(row[side == 0], n[side == 0], len(rows))
+            cells += np.bincount(sizes + (codes - frequent)[~listed] * CLASSES + own[~listed], tokens[~listed], moves).astype(np.int64)
+            yield pa.record_batch([pa.array(moves + codes[listed].astype(np.int64)), pa.array(best[listed])], ["cell", "n"])
+        seen = np.flatnonzero(cells)
+        yield pa.record_batch([pa.array(seen), pa.array(cells[seen])], ["cell", "n"])
+
+    found = neighbours.mapInArrow(passed, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = np.full(moves + frequent, -1)
+    cells[:moves] = 0
+    cells[found["cell"].to_numpy(np.int64)] = found["n"]
+    return cells[:groups].reshape(CLASSES, CLASSES), cells[groups:sizes].reshape(-1, CLASSES), cells[sizes:moves].reshape(-1, CLASSES), cells[moves:]
 
 
 def class_fit(table: np.ndarray) -> float:
@@ -213,34 +291,42 @@ def class_fit(table: np.ndarray) -> float:
     return f(table) - f(table.sum(axis=0)) - f(table.sum(axis=1)) + f(table.sum())
 
 
-def best_classes(near: DataFrame, table: np.ndarray) -> DataFrame:
-    """`(id, own)`: for each word the class that its neighbours' classes make likeliest."""
+def class_weights(table: np.ndarray) -> np.ndarray:
+    """What a neighbour of each class, before or after a word, says for each class of the word."""
     moves = transition_logs(table)
-    weights = np.vstack([moves - np.log10(table.sum(axis=0) + 1), moves.T])
-
-    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            seen = np.zeros((len(rows), 2 * CLASSES))
-            if len(rows):
-                seen[np.repeat(np.arange(len(rows)), rows["k"].map(len)), np.concatenate(list(rows["k"]))] = np.concatenate(list(rows["n"]))
-            yield pd.DataFrame({"id": rows["id"], "own": (seen @ weights).argmax(axis=1)})
+    return np.vstack([moves - np.log10(table.sum(axis=0) + 1), moves.T])
 
-    return near.select("id", "k", "n").mapInPandas(chosen, "id long, own int")
 
+def exchange_all(neighbours: DataFrame, known: np.ndarray, table: np.ndarray, head_pairs: np.ndarray) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Classes after rounds of exchange: `(id, own)` for all words in `neighbours`, those of all codes, and the class pairs.
 
-def exchange_all(pairs: DataFrame, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Classes `(id, own)` of all words after rounds of exchange that start from `classes`, and their class pairs."""
-    best, table, fit = classes, np.zeros((CLASSES, CLASSES)), 0.0
-    for _ in range(MAX_SWEEPS):
-        near = stored(neighbour_classes(pairs, classes), "neighbour-classes")
-        found = class_pairs(near)
-        before, now = fit, class_fit(found)
-        if now > fit or not table.any():
-            best, table, fit = classes, found, now
-        if now <= before * (1 + LEAST_GAIN):
+    `known` has the classes to start from by code and `table` their class pairs;
+    `head_pairs` counts how often the leading words follow each other.
+    """
+    head, frequent = len(head_pairs), len(known) - ENDING_GROUPS
+    member = np.eye(CLASSES)[known[:head]]
+    fixed, fit, best = member.T @ head_pairs @ member, -np.inf, None
+    while True:
+        weights = class_weights(table)
+        sure, before, sizes, moved = _round(neighbours, known, weights, head)
+        # A rare neighbour counts for each class by the share that the class has in its ending group.
+        table = fixed + sure + (sizes / np.maximum(sizes.sum(axis=1, keepdims=True), 1)).T @ before
+        last, now = fit, class_fit(table)
+        if best is None or now > fit:
+            best, fit = (known, weights, table), now
+        if now <= last + LEAST_GAIN * abs(last):
             break
-        classes = stored(best_classes(near, found), "word-classes")
-    return best, table
+        groups = np.where(sizes.any(axis=1), sizes.argmax(axis=1), known[frequent:])
+        known = np.concatenate([np.where(moved >= 0, moved, known[:frequent]), groups])
+    known, weights, table = best
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            codes = rows["code"].to_numpy()
+            own = np.where(codes < frequent, known[codes], best_classes(rows, known, weights))
+            yield pa.record_batch([rows["id"], pa.array(own.astype(np.int32))], ["id", "own"])
+
+    return neighbours.mapInArrow(chosen, "id long, own int"), known, table
 
 
 def transition_logs(table: np.ndarray) -> np.ndarray:
@@ -257,23 +343,59 @@ def _emission_log(n, class_tokens, class_words):
     return F.when(n > 0, seen).otherwise(F.log10(F.greatest(DISCOUNT * class_words, F.lit(0.5)) / F.greatest(class_tokens, F.lit(1.0))))
 
 
+@dataclass(frozen=True)
+class ClassModel:
+    """Counts and classes of all training words."""
+
+    #: `(word, n, own)`: each word's count and class.
+    words: DataFrame
+    #: Frequent words, their counts and their classes.
+    frequent: list[bytes]
+    counts: np.ndarray
+    classes: np.ndarray
+    #: How often each class follows each other one.
+    table: np.ndarray
+    #: All training tokens, and distinct ones.
+    total: int
+    distinct: int
+
+
+def learn_classes(training: DataFrame) -> ClassModel:
+    """The class model of all texts in `training` (`text`)."""
+    counts = stored(token_counts(training), "token-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    is_end = F.col("word") == F.lit(END)
+    # The end token always leads, so that each other token has a neighbour on both sides.
+    often = counts.where((F.col("n") * FREQUENT_SHARE >= total) | is_end).orderBy(F.desc(is_end), F.desc("n"), "word").toPandas()
+    frequent, n = [bytes(w) for w in often["word"]], often["n"].to_numpy(np.int64)
+    head = int(((n * HEAD_SHARE >= total) | (np.arange(len(n)) == 0)).sum())
+
+    pairs = unit_pairs(training, frequent[:head])
+    first = exchange_classes(pairs)
+    member, by_ending = np.eye(CLASSES)[first], first[head:]
+    known = np.concatenate([first[:head], by_ending[[crc32(w[-3:]) % ENDING_GROUPS for w in frequent[head:]]], by_ending])
+    neighbours = stored(word_neighbours(training, frequent, head), "word-neighbours")
+    others, known, table = exchange_all(neighbours, known, member.T @ pairs @ member, pairs[:head, :head])
+    leading = pd.DataFrame({"id": word_ids(frequent[:head]), "own": known[:head]})
+    classes = others.unionByName(training.sparkSession.createDataFrame(leading, "id long, own int"))
+    # Words with equal ids share a row and a class.
+    words = stored(counts.join(classes.groupBy("id").agg(F.min("own").alias("own")), "id").select("word", "n", "own"), "classed-words")
+    return ClassModel(words, frequent, n, known[: len(frequent)], table, total, distinct)
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """`doc_id, n_tokens, n_known, train_tokens, base_score, score` for every row of `docs` (`doc_id, text`).
 
     `base_score` is the log10 probability under word counts with one added,
     `score` that under the class model learned from `training` (`text`).
     """
-    counts = stored(token_counts(training), "token-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = [bytes(r["word"]) for r in counts.where(F.col("n") * HEAD_SHARE >= total).orderBy(F.desc("n"), "word").select("word").collect()]
-    first = exchange_classes(unit_pairs(training, head))
-    head_classes = docs.sparkSession.createDataFrame([(w, int(c)) for w, c in zip(head, first)], "word binary, own int")
-    by_ending = F.get(F.lit(first[-ENDING_GROUPS:].tolist()), _ending_group_column("word"))
-    start = counts.join(F.broadcast(head_classes), "word", "left").groupBy("id").agg(F.min(F.coalesce("own", by_ending)).cast("int").alias("own"))
-    classes, table = exchange_all(stored(word_pairs(training), "word-pairs"), stored(start, "first-classes"))
-    moves = transition_logs(table)
+    return score_with(docs, learn_classes(training))
+
 
-    words = stored(counts.join(classes, "id").select("word", "n", "own"), "classed-words")
+def score_with(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """The result of `score_texts` for a model that was learned before."""
+    words, listed, total, distinct = model.words, model.frequent, model.total, model.distinct
+    moves = transition_logs(model.table)
     sizes = words.groupBy(_ending_group_column("word").alias("ending"), "own").agg(F.sum("n").alias("t"), F.count("*").alias("w")).toPandas()
     tokens_in, words_in = (np.bincount(sizes["own"], sizes[k], CLASSES) for k in ("t", "w"))
     endings = np.full(ENDING_GROUPS, int(words_in.argmax()))
@@ -281,28 +403,28 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     endings[common["ending"]] = common["own"]
 
     scale = float(np.log10(total + distinct + 1))
-    frequent = words.where((F.col("n") * FREQUENT_SHARE >= total) | (F.col("word") == F.lit(END))).toPandas()
-    listed = [bytes(w) for w in frequent["word"]]
     # Classes, base scores and class scores of the frequent words; the last row stands for all others, which need the join.
     known = len(listed)
-    own, n = np.append(frequent["own"].to_numpy(np.int64), -1), frequent["n"].to_numpy(np.float64)
+    own, n = np.append(model.classes, -1).astype(np.int64), model.counts
     ready = np.zeros((known + 1, 2))
     ready[:known] = np.stack([np.log10(n + 1) - scale, np.log10((n - DISCOUNT) / tokens_in[own[:known]])], axis=1)
     # One more row and column of zeros for neighbours without a class yet.
     steps = np.pad(moves, (0, 1))
-    start_class = int(own[listed.index(END)]) if END in listed else int(endings[crc32(END) % ENDING_GROUPS])
+    start_class = int(own[0]) if listed else int(endings[crc32(END) % ENDING_GROUPS])
 
     @F.pandas_udf("n_tokens long, n_ready long, base double, score double, rare array<binary>, before array<int>, after array<int>")
-    def local(texts: pd.Series) -> pd.DataFrame:
-        numbers, out = {w: i for i, w in enumerate(listed)}, []
-        for text in texts:
-            tokens = [*text.lower().split(), END]
-            ids = np.fromiter((numbers.get(w, known) for w in tokens), np.int64, len(tokens))
-            c = np.concatenate([[start_class], own[ids], [CLASSES]])
-            at = np.flatnonzero(ids == known)
-            base, score = ready[ids].sum(axis=0)
-            out.append((len(tokens), len(tokens) - len(at), base, score + steps[c[:-2], c[1:-1]].sum(), [tokens[i] for i in at.tolist()], c[at], c[at + 2]))
-        return pd.DataFrame(out, columns=["n_tokens", "n_ready", "base", "score", "rare", "before", "after"])
+    def local(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        numbers = {w: i for i, w in enumerate(listed)}
+        for texts in batches:
+            out = []
+            for text in texts:
+                tokens = [*text.lower().split(), END]
+                ids = np.fromiter((numbers.get(w, known) for w in tokens), np.int64, len(tokens))
+                c = np.concatenate([[start_class], own[ids], [CLASSES]])
+                at = np.flatnonzero(ids == known)
+                base, score = ready[ids].sum(axis=0)
+                out.append((len(tokens), len(tokens) - len(at), base, score + steps[c[:-2], c[1:-1]].sum(), [tokens[i] for i in at.tolist()], c[at], c[at + 2]))
+            yield pd.DataFrame(out, columns=["n_tokens", "n_ready", "base", "score", "rare", "before", "after"])
 
     parts = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), local(whole("text").cast("binary")).alias("s")).select("doc_id", "row", "s.*"), "text-parts")
     rare = parts.select("row", F.posexplode(F.arrays_zip("rare", "before", "after")).alias("at", "x")).select("row", "at", F.col("x.rare").alias("word"), "x.before", "x.after").join(words, "word", "left")

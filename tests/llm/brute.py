@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import xxhash
@@ -83,6 +84,24 @@ def base_scores(texts: list[str | None]) -> list[float]:
     return [sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t) for t in tokens]
 
 
+def class_score(text: str | None, known: dict[bytes, tuple[int, int]], moves, discount: float, endings: int) -> float:
+    """The log10 probability of a text, where `known` has the count and class of each word and `moves` the class steps."""
+    tokens_in, words_in, near = Counter(), Counter(), defaultdict(lambda: Counter())
+    for w, (n, own) in known.items():
+        tokens_in[own] += n
+        words_in[own] += 1
+        near[zlib.crc32(w[-3:]) % endings][own] += 1
+    most = min(words_in, key=lambda c: (-words_in[c], c))
+    total, before = 0.0, known[b"\n"][1]
+    for w in [*(x.encode() for x in words((text or "").translate(LOWER))), b"\n"]:
+        group = near[zlib.crc32(w[-3:]) % endings]
+        n, own = known.get(w, (0, max(group, key=lambda c: (group[c], c)) if group else most))
+        mass = n - discount if n else max(discount * words_in[own], 0.5)
+        total += moves[before, own] + math.log10(mass / max(tokens_in[own], 1))
+        before = own
+    return total
+
+
 def source_divergence(rows: list[tuple[str | None, str | None, str | None]], least: int, top: int) -> set[tuple]:
     """All ranked differences for rows of text, lang and source."""
     cut = lambda t: re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (t or "").translate(LOWER))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -122,19 +124,50 @@ def test_classes_follow_the_words_before():
     assert len(set(own[:20])) == len(set(own[20:])) == 1 and own[0] != own[20]
 
 
-def test_rare_words_get_the_class_of_their_neighbours(spark):
+@pytest.mark.parametrize("frequent", [6000, 3])
+def test_words_get_the_class_of_their_neighbours(spark, frequent):
     """Made-up texts: nouns follow articles and verbs follow nouns, and no ending tells which is which."""
     rng = random.Random(6)
-    nouns, verbs = ([f"{kind}{k}xyz" for k in range(3000)] for kind in "nv")
+    nouns, verbs = ([f"{kind}{k}" for k in range(3000)] for kind in "nv")
     texts = [" ".join(f"the {rng.choice(nouns)} {rng.choice(verbs)} now" for _ in range(40)) for _ in range(500)]
     docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
-    words = brown_lm.token_counts(docs)
-    start = words.select("id", F.when(F.col("word") == b"the", 1).when(F.col("word") == b"now", 2).when(F.col("word") == b"\n", 3).otherwise(F.crc32("word") % 2 + 8).cast("int").alias("own"))
-    classes, table = brown_lm.exchange_all(brown_lm.word_pairs(docs), start)
-    own = {bytes(r["word"]).decode(): r["own"] for r in words.join(classes, "id").collect()}
-    of = lambda group: {own[w] for w in group if w in own}
-    assert len(own) > 5000 and not of(nouns) & of(verbs)
-    assert table.sum() == 500 * 161
+    tokens = [["\n", *t.split(), "\n"] for t in texts]
+    often = Counter(w for t in tokens for w in t[1:])
+    listed = [b"\n", b"the", b"now", *(w.encode() for w, _ in often.most_common() if w[1:].isdigit())]
+    listed = listed[:frequent]
+    first = np.concatenate([[3, 1, 2], 8 + np.array([crc32(w) % 2 for w in listed[3:]], int), 8 + np.arange(brown_lm.ENDING_GROUPS) % 2]).astype(int)
+    number = {w.decode(): k for k, w in enumerate(listed)}
+    code = lambda w: number.get(w, len(listed) + crc32(w.encode()[-3:]) % brown_lm.ENDING_GROUPS)
+    start, head = np.zeros((brown_lm.CLASSES,) * 2), np.zeros((3, 3))
+    for t in tokens:
+        for a, b in zip(t, t[1:]):
+            start[first[code(a)], first[code(b)]] += 1
+            if max(code(a), code(b)) < 3:
+                head[code(a), code(b)] += 1
+    neighbours = brown_lm.word_neighbours(docs, listed, 3).cache()
+    classes, known, table = brown_lm.exchange_all(neighbours, first, start, head)
+    own = {r["id"]: r["own"] for r in classes.collect()}
+    ids = dict(zip(often, brown_lm.word_ids([w.encode() for w in often]).tolist()))
+    of = lambda group: {own[ids[w]] for w in group if w in ids}
+    assert len(own) == len(often) - 3
+    assert table.sum() == pytest.approx(500 * 161)
+    if frequent > 3:
+        assert not of(nouns) & of(verbs)
+        own |= {ids[w.decode()]: int(c) for w, c in zip(listed[:3], known)}
+        plain = Counter((own[ids[a]], own[ids[b]]) for t in tokens for a, b in zip(t, t[1:]))
+        assert {(a, b): table[a, b] for a, b in np.argwhere(table).tolist()} == plain
+
+
+@pytest.mark.parametrize("share", [500_000, 50])
+def test_class_scores_equal_a_plain_sum_over_tokens(docs, rows, share, monkeypatch):
+    """With a share of 50 nearly all words meet their classes in the join."""
+    monkeypatch.setattr(brown_lm, "FREQUENT_SHARE", share)
+    monkeypatch.setattr(brown_lm, "HEAD_SHARE", 20)
+    model = brown_lm.learn_classes(docs.where("doc_id % 2 = 0"))
+    words = {bytes(r["word"]): (r["n"], r["own"]) for r in model.words.collect()}
+    got = by_id(brown_lm.score_with(docs, model))
+    for doc_id, text, *_ in rows:
+        assert got[doc_id]["score"] == pytest.approx(brute.class_score(text, words, brown_lm.transition_logs(model.table), brown_lm.DISCOUNT, brown_lm.ENDING_GROUPS))
 
 
 def test_empty_tables(spark, no_docs):
