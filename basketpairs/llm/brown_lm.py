@@ -47,14 +47,14 @@ HEAD_SHARE = 2_000
 FREQUENT_SHARE = 500_000
 ENDING_GROUPS = 256
 #: Words whose counts or numbers a task keeps in memory at a time.
-WAITING_WORDS = 500_000
+WAITING_WORDS = 300_000
 CLASSES = 48
 DISCOUNT = 0.6
 MAX_SWEEPS = 20
 #: Rounds over all words end when the fit of the classes rises by no more than this share.
 LEAST_GAIN = 0.001
 #: Tokens whose neighbours a task gathers at a time.
-WAITING_TOKENS = 4_000_000
+WAITING_TOKENS = 1_000_000
 
 
 def word_ids(words: list[bytes]) -> np.ndarray:
@@ -174,22 +174,26 @@ class Places(dict):
         return place
 
 
+#: Bits that hold a neighbour's code, which is below twice the number of frequent words and ending groups; its count stands above them.
+_CODE_BITS = (2 * (FREQUENT_SHARE + 1 + ENDING_GROUPS)).bit_length()
+
+
 def _neighbour_rows(ids: np.ndarray, codes: np.ndarray, row: np.ndarray, near: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """One row per word; `row` names the word of each neighbour, in ascending order."""
     ends = pa.array(np.searchsorted(row, np.arange(len(ids) + 1)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (near, n)]
-    return pa.record_batch([pa.array(ids), pa.array(codes.astype(np.int32)), *lists], ["id", "code", "near", "n"])
+    packed = pa.array(n.astype(np.int64) << _CODE_BITS | near)
+    return pa.record_batch([pa.array(ids), pa.array(codes.astype(np.int32)), pa.ListArray.from_arrays(ends, packed)], ["id", "code", "near"])
 
 
 def _neighbour_arrays(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """The ids and codes of the words in some rows, and the row, code and count of each neighbour."""
     ends = rows["near"].offsets.to_numpy()
-    near, n = (rows[k].flatten().to_numpy().astype(np.int64) for k in ("near", "n"))
-    return rows["id"].to_numpy(), rows["code"].to_numpy(), np.repeat(np.arange(len(rows)), np.diff(ends)), near, n
+    packed = rows["near"].flatten().to_numpy()
+    return rows["id"].to_numpy(), rows["code"].to_numpy(), np.repeat(np.arange(len(rows)), np.diff(ends)), packed & ((1 << _CODE_BITS) - 1), packed >> _CODE_BITS
 
 
 def word_neighbours(docs: DataFrame, frequent: list[bytes], head: int) -> DataFrame:
-    """`(id, code, near, n)`: each word with the words before and after it, and how often; the first `head` frequent words have no row.
+    """`(id, code, near)`: each word with the words before and after it, and how often; the first `head` frequent words have no row.
 
     A word's code is its place in `frequent`, or that list's length plus its ending group.
     Neighbours after the word have the number of all codes added to theirs.
@@ -236,7 +240,7 @@ def word_neighbours(docs: DataFrame, frequent: list[bytes], head: int) -> DataFr
         if waiting:
             yield waiting
 
-    schema = "id long, code int, near array<int>, n array<int>"
+    schema = "id long, code int, near array<long>"
     parts = docs.select(whole("text").cast("binary").alias("text")).mapInArrow(gathered, schema)
     return parts.repartition("id").sortWithinPartitions("id").mapInArrow(merged, schema)
 
@@ -412,7 +416,7 @@ def score_with(docs: DataFrame, model: ClassModel) -> DataFrame:
     steps = np.pad(moves, (0, 1))
     start_class = int(own[0]) if listed else int(endings[crc32(END) % ENDING_GROUPS])
 
-    @F.pandas_udf("n_tokens long, n_ready long, base double, score double, rare array<binary>, before array<int>, after array<int>")
+    @F.pandas_udf("n_tokens long, n_ready long, base double, score double, rare array<binary>, near array<long>")
     def local(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         numbers = {w: i for i, w in enumerate(listed)}
         for texts in batches:
@@ -423,30 +427,34 @@ def score_with(docs: DataFrame, model: ClassModel) -> DataFrame:
                 c = np.concatenate([[start_class], own[ids], [CLASSES]])
                 at = np.flatnonzero(ids == known)
                 base, score = ready[ids].sum(axis=0)
-                out.append((len(tokens), len(tokens) - len(at), base, score + steps[c[:-2], c[1:-1]].sum(), [tokens[i] for i in at.tolist()], c[at], c[at + 2]))
-            yield pd.DataFrame(out, columns=["n_tokens", "n_ready", "base", "score", "rare", "before", "after"])
+                near = np.arange(len(at)) << 16 | (c[at] + 1) << 8 | (c[at + 2] + 1)
+                out.append((len(tokens), len(tokens) - len(at), base, score + steps[c[:-2], c[1:-1]].sum(), [tokens[i] for i in at.tolist()], near))
+            yield pd.DataFrame(out, columns=["n_tokens", "n_ready", "base", "score", "rare", "near"])
 
     parts = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), local(whole("text").cast("binary")).alias("s")).select("doc_id", "row", "s.*"), "text-parts")
-    rare = parts.select("row", F.posexplode(F.arrays_zip("rare", "before", "after")).alias("at", "x")).select("row", "at", F.col("x.rare").alias("word"), "x.before", "x.after").join(words, "word", "left")
+    rare = parts.select("row", F.explode(F.arrays_zip("rare", "near")).alias("x")).select("row", F.col("x.rare").alias("word"), "x.near").join(words, "word", "left")
     n, of_class = F.coalesce("n", F.lit(0)), lambda values: F.get(F.lit(values.tolist()), F.col("own"))
     classed = rare.withColumn("own", F.coalesce("own", F.get(F.lit(endings.tolist()), _ending_group_column("word"))).cast("int"))
     sums = classed.select(
-        "row", (F.col("n") > 0).cast("long").alias("known"), (F.log10(n + 1) - scale).alias("base"), _emission_log(n, of_class(tokens_in), of_class(words_in)).alias("score"), F.struct("at", "own", "before", "after").alias("x")
+        "row", (F.col("n") > 0).cast("long").alias("known"), (F.log10(n + 1) - scale).alias("base"), _emission_log(n, of_class(tokens_in), of_class(words_in)).alias("score"), F.shiftleft("near", 8).bitwiseOR(F.col("own")).alias("x")
     )
     joined = sums.groupBy("row").agg(F.sum("known").alias("k"), F.sum("base").alias("b"), F.sum("score").alias("s"), F.collect_list("x").alias("x"))
 
     @F.pandas_udf("double")
-    def steps_of(at: pd.Series, own: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
-        """The class steps into and out of the words that met their classes in the join."""
+    def steps_of(rare: pd.Series) -> pd.Series:
+        """The class steps into and out of the words that met their classes in the join.
+
+        Each number holds a word's place, the classes before and after it plus one (0: another such word), and its own.
+        """
         out = []
-        for places, c, b, a in zip(at, own, before, after):
-            order = np.argsort(places)
-            c, b, a = c[order], b[order], a[order]
+        for x in rare:
+            x = np.sort(x)
+            b, a, c = (x >> 16 & 255) - 1, (x >> 8 & 255) - 1, x & 255
             out.append(steps[np.where(b < 0, np.roll(c, 1), b), c].sum() + steps[c, a].sum())
         return pd.Series(out, dtype=float)
 
-    joined = joined.select("row", "k", "b", (F.col("s") + steps_of("x.at", "x.own", "x.before", "x.after")).alias("s"))
+    joined = joined.select("row", "k", "b", (F.col("s") + steps_of("x")).alias("s"))
     more = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return parts.drop("rare", "before", "after").join(joined, "row", "left").select(
+    return parts.drop("rare", "near").join(joined, "row", "left").select(
         "doc_id", "n_tokens", more("n_ready", "k").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), more("base", "b").alias("base_score"), more("score", "s").alias("score")
     )
