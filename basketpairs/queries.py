@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketpairs.operators import baskets as B
 from basketpairs.models import recommend
-from basketpairs.operators import catalogue, daily, graph, itemsets, measures, quality, ranking, sampling, sketches
+from basketpairs.operators import catalogue, daily, graph, itemsets, measures, quality, ranking, sampling, significance, sketches
 from basketpairs.operators.pairs import co_purchase_counts, product_pairs, symmetric_counts
 from basketpairs.plans.jobs import co_purchase_table_job, latest_finished_run, recommendation_table_job, store_checked_lines
 from basketpairs.plans.pair_table import PairCountTable, pair_count_changes
@@ -316,6 +316,11 @@ def pair_association_measures(spark: SparkSession, tables_dir: str) -> DataFrame
     return measures.pair_association_measures(purchases(spark, tables_dir))
 
 
+def significant_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs in more orders than independent buying explains, with 5% false discoveries."""
+    return significance.significant_pairs(purchases(spark, tables_dir))
+
+
 JACCARD_SIMILARITY_SQL = (
     PAIR_COUNTS_CTE
     + """SELECT c.product1_id, c.product2_id, c.co_purchase_count,
