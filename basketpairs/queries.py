@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketpairs.operators import baskets as B
 from basketpairs.models import recommend
-from basketpairs.operators import catalogue, daily, graph, itemsets, measures, quality, ranking, sampling, significance, sketches
+from basketpairs.operators import catalogue, daily, graph, itemsets, measures, quality, ranking, repeats, sampling, sequences, significance, sketches
 from basketpairs.operators.pairs import co_purchase_counts, product_pairs, symmetric_counts
 from basketpairs.plans.jobs import co_purchase_table_job, latest_finished_run, recommendation_table_job, store_checked_lines
 from basketpairs.plans.pair_table import PairCountTable, pair_count_changes
@@ -822,6 +822,31 @@ def next_product_added(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.next_products(timed_purchases(spark, tables_dir))
 
 
+def frequent_add_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of products that many orders add to the cart, and how often the last step follows."""
+    return sequences.frequent_add_sequences(timed_purchases(spark, tables_dir))
+
+
+SIMILAR_PAST_ORDERS_SQL = """
+WITH kept AS (SELECT * FROM purchases WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+items AS (SELECT DISTINCT order_id, product_id FROM kept),
+orders AS (SELECT order_id, min(added_at) AS t, count(DISTINCT product_id) AS n FROM kept GROUP BY 1),
+both_held AS (
+  SELECT a.order_id AS x, b.order_id AS y, count(*) AS shared
+  FROM items a JOIN items b ON a.product_id = b.product_id AND a.order_id <> b.order_id GROUP BY 1, 2 HAVING count(*) >= 4)
+SELECT x AS order_id, y AS similar_order_id, shared AS shared_products, shared / (p.n + q.n - shared) AS jaccard,
+       date_diff('microsecond', q.t, p.t) / 3600000000 AS hours_apart
+FROM both_held JOIN orders p ON p.order_id = x JOIN orders q ON q.order_id = y
+WHERE (q.t < p.t OR q.t = p.t AND y < x) AND 5 * shared >= 3 * (p.n + q.n - shared)
+QUALIFY row_number() OVER (PARTITION BY x ORDER BY shared / (p.n + q.n - shared) DESC, q.t DESC, y DESC) = 1
+"""
+
+
+def similar_past_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each order, the most similar earlier order, if one is at least 60% alike."""
+    return repeats.similar_past_orders(timed_purchases(spark, tables_dir))
+
+
 CATEGORY_ASSOCIATION_RULES_SQL = """
 WITH kept AS (SELECT * FROM purchases WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
 held AS (SELECT DISTINCT order_id, category FROM kept JOIN products USING (product_id) WHERE category IS NOT NULL),
