@@ -60,6 +60,23 @@ def earlier_words(texts: dict[int, str | None], size: int) -> dict[int, set[int]
     return out
 
 
+def maximal_repeats(pieces: list[list[str]], copies: list[int], ids: list[int], size: int) -> dict[tuple, list[tuple[int, int]]]:
+    """The places of each passage that repeats and can't be extended, by its words, occurrences and smallest id."""
+    places = defaultdict(list)
+    for p, w in enumerate(pieces):
+        for k in range(len(w)):
+            for end in range(k + size, len(w) + 1):
+                places[tuple(w[k:end])].append((p, k))
+    out = {}
+    for words_in, where in places.items():
+        before = {pieces[p][k - 1] if k else None for p, k in where}
+        after = {(pieces[p] + [None])[k + len(words_in)] for p, k in where}
+        n = sum(copies[p] for p, _ in where)
+        if n > 1 and all(len(side) > 1 or None in side for side in (before, after)):
+            out[words_in, n, min(ids[p] for p, _ in where)] = where
+    return out
+
+
 def benchmark_hits(text: str | None, items: list[tuple[int, str | None]], size: int) -> tuple[int, int, list[str]]:
     """Words of the text, words inside benchmark windows, and the items with such windows."""
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))

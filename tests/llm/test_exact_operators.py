@@ -110,6 +110,21 @@ def test_prefix_groups_hold_all_suffixes():
     assert all((suffixes[rows][:, :d] == suffixes[rows[0], :d]).all() and (len(rows) <= 20 or d == 6) for rows, d in groups)
 
 
+@pytest.mark.parametrize("most", [7, 10**6])
+def test_maximal_repeats_equal_a_search_of_every_passage(most):
+    rng = random.Random(12)
+    pieces = sorted({" ".join(rng.choices("ab", [3, 1], k=rng.randint(1, 9))) for _ in range(60)})
+    copies, ids = [rng.randint(1, 2) for _ in pieces], rng.sample(range(1000), len(pieces))
+    expected = brute.maximal_repeats([p.split() for p in pieces], copies, ids, 3)
+    places = [(p, k) for p, text in enumerate(pieces) for k in range(len(text.split()) - 2)]
+    got = {}
+    for r in suffix_tree.maximal_repeats([p.encode() for p in pieces], np.array(copies), np.array(ids), size=3, most=most):
+        for suffix, n, first in zip(r.suffix.tolist(), r.occurrences.tolist(), r.first_id.tolist()):
+            p, k = places[suffix]
+            got.setdefault((tuple(pieces[p].split()[k : k + r.length]), n, first), []).append((p, k))
+    assert {key: sorted(where) for key, where in got.items()} == expected
+
+
 def test_base_scores_and_class_model(docs, rows):
     got = by_id(brown_lm.score_texts(docs, docs))
     for (doc_id, *_), score in zip(rows, brute.base_scores([t for _, t, *_ in rows])):
