@@ -77,6 +77,16 @@ def piece_bounds(texts: list[np.ndarray], cut: Cut, together: int = 1 << 16) ->
     return np.concatenate([a + p[0] for a, p in parts]), *(np.concatenate([p[k] for _, p in parts]) for k in (1, 2, 3))
 
 
+def _portions(batches: Iterator[pd.DataFrame], most: int = 1 << 20) -> Iterator[pd.DataFrame]:
+    """The rows of all batches with about `most` bytes of text at a time, since cut texts take many times their size."""
+    for rows in batches:
+        portion = np.cumsum(rows["text"].str.len().to_numpy(np.int64)) // most
+        bounds = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(rows)]
+        for a, b in zip(bounds, bounds[1:]):
+            if a < b:
+                yield rows.iloc[a:b]
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1)).cast("long").alias("doc_id"), whole("text").cast("binary").alias("text"))
 
@@ -85,7 +95,7 @@ def repeated_keys(docs: DataFrame, cut: Cut) -> np.ndarray | None:
     """A bitmap of the keys that occur at least twice, or None if it would be too large."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in _portions(batches):
             yield pd.DataFrame({"key": piece_bounds([cut.units(t)[0] for t in rows["text"]], cut)[1]})
 
     repeated = stored(_texts(docs).select("text").mapInPandas(keys, "key long").groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
@@ -107,7 +117,7 @@ def candidate_pieces(docs: DataFrame, cut: Cut) -> DataFrame:
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        for rows in batches:
+        for rows in _portions(batches):
             cuts = [cut.units(t) for t in rows["text"]]
             own, keys, first, last = piece_bounds([units for units, _ in cuts], cut)
             if known is not None:
