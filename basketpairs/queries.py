@@ -18,7 +18,7 @@ from basketpairs.operators import baskets as B
 from basketpairs.models import recommend
 from basketpairs.operators import catalogue, daily, graph, itemsets, measures, quality, ranking, repeats, sampling, sequences, significance, sketches
 from basketpairs.operators.pairs import co_purchase_counts, product_pairs, symmetric_counts
-from basketpairs.plans.jobs import co_purchase_table_job, latest_finished_run, recommendation_table_job, store_checked_lines
+from basketpairs.plans.jobs import bundle_offers_job, co_purchase_table_job, latest_finished_run, recommendation_table_job, store_checked_lines, substitute_table_job
 from basketpairs.plans.pair_table import PairCountTable, pair_count_changes
 from basketpairs.sinks.lines import (
     format_pair_lines,
@@ -908,6 +908,39 @@ def recommendation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(latest_finished_run(spark, root))
 
 
+def bundle_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stored table of two-product bundles and read it back."""
+    root = new_work_folder(spark, "bundles")
+    bundle_offers_job(purchases(spark, tables_dir), table(spark, tables_dir, "products"), root)
+    return spark.read.parquet(latest_finished_run(spark, root))
+
+
+SUBSTITUTE_TABLE_SQL = (
+    PAIR_COUNTS_CTE
+    + """, above AS (
+  SELECT c.product1_id AS a, c.product2_id AS b FROM counts c JOIN n x ON x.product_id = c.product1_id JOIN n y ON y.product_id = c.product2_id
+  WHERE co_purchase_count >= 3 AND co_purchase_count * (SELECT count(DISTINCT order_id) FROM items) > x.orders * y.orders),
+companions AS (SELECT a AS p, b AS c FROM above UNION ALL SELECT b, a FROM above),
+sizes AS (SELECT p, count(*) AS size FROM companions GROUP BY 1),
+shared AS (
+  SELECT x.p, y.p AS s, count(*) AS k FROM companions x JOIN companions y ON x.c = y.c AND x.p <> y.p
+  JOIN products g ON g.product_id = x.p JOIN products h ON h.product_id = y.p AND g.category = h.category GROUP BY 1, 2),
+rated AS (
+  SELECT shared.*, k / (u.size + v.size - k) AS likeness FROM shared JOIN sizes u ON u.p = shared.p JOIN sizes v ON v.p = shared.s
+  WHERE NOT EXISTS (SELECT 1 FROM companions WHERE companions.p = shared.p AND c = shared.s))
+SELECT p AS product_id, CAST(row_number() OVER (PARTITION BY p ORDER BY likeness DESC, s) AS INTEGER) AS rank,
+       s AS substitute_id, k AS shared_companions, likeness
+FROM rated QUALIFY rank <= 10"""
+)
+
+
+def substitute_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stored table of ten substitutes per product and read it back."""
+    root = new_work_folder(spark, "substitutes")
+    substitute_table_job(purchases(spark, tables_dir), table(spark, tables_dir, "products"), root)
+    return spark.read.parquet(latest_finished_run(spark, root))
+
+
 def community_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which product categories make up each community of products usually bought together."""
     groups = graph.purchase_communities(purchases(spark, tables_dir))
