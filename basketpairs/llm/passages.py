@@ -77,10 +77,10 @@ def piece_bounds(texts: list[np.ndarray], cut: Cut, together: int = 1 << 16) ->
     return np.concatenate([a + p[0] for a, p in parts]), *(np.concatenate([p[k] for _, p in parts]) for k in (1, 2, 3))
 
 
-def _portions(batches: Iterator[pd.DataFrame], most: int = 1 << 20) -> Iterator[pd.DataFrame]:
-    """The rows of all batches with about `most` bytes of text at a time, since cut texts take many times their size."""
+def _portions(batches: Iterator[pd.DataFrame], column: str = "text", most: int = 1 << 20) -> Iterator[pd.DataFrame]:
+    """The rows of all batches with about `most` bytes in `column` at a time, since cut texts take many times their size."""
     for rows in batches:
-        portion = np.cumsum(rows["text"].str.len().to_numpy(np.int64)) // most
+        portion = np.cumsum(rows[column].str.len().to_numpy(np.int64)) // most
         bounds = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(rows)]
         for a, b in zip(bounds, bounds[1:]):
             if a < b:
@@ -165,15 +165,15 @@ def repeated_windows(docs: DataFrame, cut: Cut, match: Matcher, batch_bytes: int
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
-        size = 0
-        for rows in batches:
+        size, portion = 0, batch_bytes // 8
+        for rows in _portions(batches, "piece", portion):
             waiting.append(rows)
             size += int(rows["piece"].str.len().sum())
-            if size >= batch_bytes:
+            # Rows come sorted by key; the last key may go on in the next portion.
+            if size >= batch_bytes - portion and waiting[0]["key"].iloc[0] != rows["key"].iloc[-1]:
                 every = pd.concat(waiting, ignore_index=True)
                 open_key = every["key"] == every["key"].iloc[-1]
-                if not open_key.all():
-                    yield matched(every[~open_key].reset_index(drop=True))
+                yield matched(every[~open_key].reset_index(drop=True))
                 waiting = [every[open_key]]
                 size = int(waiting[0]["piece"].str.len().sum())
         if waiting:

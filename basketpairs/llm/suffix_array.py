@@ -21,7 +21,7 @@ from basketpairs.llm.passages import Cut, remove_spans, repeated_windows
 
 MIN_BYTES = 200
 #: Bytes of candidate passages in one suffix array.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 
 def suffix_order(x: np.ndarray) -> np.ndarray:
