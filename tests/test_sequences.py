@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from basketpairs.operators.repeats import similar_past_orders
+from basketpairs.operators.repeats import baskets_to_compare, similar_past_orders
 from basketpairs.operators.sequences import frequent_add_sequences
 
 START = dt.datetime(2026, 10, 1, 9)
@@ -70,3 +70,9 @@ def test_similar_orders_equal_a_comparison_of_all_pairs(spark, seed):
 def test_no_purchases_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert frequent_add_sequences(empty).count() == similar_past_orders(empty).count() == 0
+
+
+def test_one_shared_product_brings_no_baskets_together(spark):
+    baskets = [(1, 1, [1, 2, 3, 4, 5]), (2, 2, [1, 2, 3, 4, 6]), (3, 3, [1, 12, 13, 14, 15]), (4, 4, [5, 22, 23, 24, 25])]
+    met = baskets_to_compare(spark.createDataFrame(baskets, "grp long, since long, products array<long>"), 4, 3, 5)
+    assert [(r.grp1, r.grp2) for r in met.collect()] == [(2, 1)]
