@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketpairs.operators.pairs import co_purchase_counts, pairs_with_new_items
 from basketpairs.plans.pair_table import PairCountTable
 from basketpairs.streaming import jobs as S
+from basketpairs.streaming.state import basket_changes
 
 BASE = dt.datetime(2026, 10, 1, 12, 0, 0)
 
@@ -230,3 +231,12 @@ def test_stream_text_ingest_reads_each_file_once(spark, workdir):
     refused = [tuple(r) for r in spark.read.parquet(f"{workdir}/out/quarantine").select("src_file", "line_no", "reason").collect()]
     assert refused == [("day1/a.csv", 2, "field_count")]
     assert spark.read.parquet(f"{workdir}/out/purchases").select(F.max("batch_id")).first()[0] == 1
+
+
+def test_an_earlier_row_moves_the_whole_basket_to_its_day(spark):
+    day = 86_400_000_000
+    frame = lambda rows: spark.createDataFrame(rows, "order_id long, product_id long, added_us long")
+    # Order 1 gets a row of the day before, order 2 a product it has, order 3 a new one.
+    changes = basket_changes(frame([(1, 7, day - 1), (2, 5, day), (3, 6, day)]), frame([(1, 5, day), (2, 5, day), (3, 5, day)]))
+    got = sorted((r.order_id, r.order_day, r.sign, r.product_id, r.is_new, r.n_products) for r in changes.collect())
+    assert got == [(1, 0, 1, 5, True, 2), (1, 0, 1, 7, True, 2), (1, 1, -1, 5, True, 1), (3, 1, 1, 5, False, 2), (3, 1, 1, 6, True, 2)]
