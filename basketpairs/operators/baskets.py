@@ -39,6 +39,16 @@ def partition_by_order(purchases: DataFrame, partitions: int | None = DEFAULT_OR
     return purchases.repartition(partitions, "order_id")
 
 
+def spread_groups(items: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
+    """Items dealt by `keys` into `spark.sql.shuffle.partitions` partitions, however small these are.
+
+    Items are small, but the pairs they expand to are not.  Adaptive execution
+    would join partitions by the size of the items, and one task would then hold
+    the pairs of many groups; it leaves a given number of partitions as it is.
+    """
+    return items.repartition(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def order_baskets(purchases: DataFrame) -> DataFrame:
     """Each order's products with repeats kept, sorted ascending: `(order_id, products)`."""
     return purchases.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("products"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketpairs.functions.hashing import bucket_hash
-from basketpairs.operators.baskets import canonical_baskets, distinct_items
+from basketpairs.operators.baskets import canonical_baskets, distinct_items, spread_groups
 
 # Baskets with more distinct products than this are expanded by blocks.
 WIDE_BASKET = 1000
@@ -69,7 +69,8 @@ def _wide_pairs(baskets: DataFrame, keys: Sequence[str], block_size: int) -> Dat
     # A sort-merge join shuffles both sides on the block pair, which is what
     # spreads one wide order over many tasks; a broadcast join would leave
     # all of its pairs in the task that holds the basket.
-    joined = left.join(right.hint("merge"), [*keys, "block_a", "block_b"]).where(
+    met = [*keys, "block_a", "block_b"]
+    joined = spread_groups(left, met).join(spread_groups(right, met).hint("merge"), met).where(
         (F.col("block_a") < F.col("block_b")) | (F.col("left_id") < F.col("right_id"))
     )
     return joined.select(
@@ -99,7 +100,7 @@ def pairs_from_items(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Pairs `(keys..., product1_id, product2_id)` from distinct items `(keys..., product_id)`."""
-    return pairs_from_baskets(canonical_baskets(items, keys), keys, wide_basket, block_size)
+    return pairs_from_baskets(canonical_baskets(spread_groups(items, keys), keys), keys, wide_basket, block_size)
 
 
 def pairs_with_new_items(items: DataFrame, keys: Sequence[str] = ("order_id",), block_size: int = BLOCK_SIZE) -> DataFrame:

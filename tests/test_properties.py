@@ -86,3 +86,9 @@ def test_top_k_matches_sorting_all_partners(spark):
         partners = sorted((s for s in sym if s[0] == p), key=lambda s: (-s[2], s[1]))[:3]
         want += [(p, i + 1, q, c) for i, (_, q, c) in enumerate(partners)]
     assert got == sorted(want)
+
+
+def test_small_baskets_are_expanded_in_many_tasks(spark):
+    purchases = spark.createDataFrame([(o, p) for o in range(200) for p in range(5)], "order_id long, product_id long")
+    tasks = product_pairs(purchases).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
