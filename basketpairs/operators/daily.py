@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketpairs.functions.time import utc_date
+from basketpairs.operators.baskets import spread_groups
 from basketpairs.operators.pairs import count_pairs, pairs_from_baskets
 
 
 def dated_baskets(purchases: DataFrame) -> DataFrame:
     """`(order_id, order_date, products)`: canonical baskets with the order's UTC day."""
     items = purchases.groupBy("order_id", "product_id").agg(F.min("added_at").alias("first_at"))
-    return items.groupBy("order_id").agg(
+    return spread_groups(items).groupBy("order_id").agg(
         utc_date(F.min("first_at")).alias("order_date"),
         F.sort_array(F.collect_list("product_id")).alias("products"),
     )
