@@ -83,6 +83,14 @@ def test_triangles_match_brute_force(spark):
     assert got == {v: (len(adj[v]), tri[v]) for v in adj}
 
 
+def test_open_triangles_do_not_become_rows(spark):
+    # 40 nodes all linked with 50 others: 39,000 open triangles start at the 50 nodes of lower degree, none is closed.
+    pairs = [(a, b, 1) for a in range(40) for b in range(100, 150)]
+    edges = _edges(spark, pairs)
+    assert graph.neighbours_to_compare(graph.later_neighbours(edges)).count() <= len(pairs)
+    assert {(r.degree, r.triangles) for r in graph.triangle_counts(edges).collect()} == {(50, 0), (40, 0)}
+
+
 def test_label_propagation_covers_every_node(spark):
     pairs = _random_graph(4)
     got = {r.product_id: r.community_id for r in graph.label_propagation(_edges(spark, pairs)).collect()}
