@@ -170,6 +170,17 @@ def test_sessions_are_held_back_then_emitted_then_revised(spark, workdir):
     assert S.current_sessions(spark, out).count() == 2
 
 
+def test_a_small_batch_of_sessions_fills_few_files(spark, workdir):
+    out, usual = f"{workdir}/sessions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for _ in _arrive_and_run(spark, workdir, [[(order, 5, 0, 1) for order in range(200)]], lambda src: S.stream_order_sessions(spark, src, f"{workdir}/ck", out)):
+            assert S.current_sessions(spark, out).count() == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(out) for name in names) <= 4
+
+
 def test_days_close_by_arrival_time_and_are_published_again(spark, workdir):
     out, seen, day = f"{workdir}/daily", [], 24 * 60
     batches = [
