@@ -199,6 +199,21 @@ def test_days_close_by_arrival_time_and_are_published_again(spark, workdir):
     assert seen[:4] == [set(), {first}, {first}, {first, first + dt.timedelta(days=1)}]
 
 
+def test_one_large_day_is_published_by_many_tasks(spark, workdir):
+    # Stands for tables too large to be broadcast by themselves and partitions too large to be merged.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    out, rows = f"{workdir}/daily", [(1, p, 0, 1) for p in range(20)] + [(2, 5, 4 * 24 * 60, 4 * 24 * 60)]
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for _ in _arrive_and_run(spark, workdir, [rows], lambda src: S.stream_daily_pair_counts(spark, src, f"{workdir}/ck", out)):
+            assert S.closed_days(spark, out).count() == 190
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(f"{out}/closed") for name in names) > 4
+
+
 def test_dropped_rows_close_days_and_unfinished_folders_are_passed_over(spark, workdir):
     out, day = f"{workdir}/daily", 24 * 60
     batches = [[(1, 5, 0, 1), (1, 6, 1, 2)], [(1, 7, 0, 2 * day + 5)], [(None, 7, 0, 3 * day)]]
