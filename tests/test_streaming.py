@@ -233,6 +233,13 @@ def test_new_items_of_a_large_basket_pair_in_blocks(spark):
         assert sorted(map(tuple, got)) == want
 
 
+def test_pairs_of_few_items_are_spread_over_tasks(spark):
+    items = spark.createDataFrame([(order, p, True, 5) for order in range(100) for p in range(5)], "order_id LONG, product_id LONG, is_new BOOLEAN, n_products INT")
+    pairs = pairs_with_new_items(items)
+    assert pairs.count() == 1000
+    assert pairs.select(F.spark_partition_id().alias("task")).distinct().count() > 4
+
+
 def test_stream_top_pairs(spark, workdir):
     out = f"{workdir}/top"
     _run_in_two_parts(spark, workdir, lambda src: S.stream_top_pairs(spark, src, f"{workdir}/ck", out, n=2))
