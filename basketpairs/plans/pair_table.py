@@ -26,7 +26,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketpairs.workspace import list_folder
@@ -40,20 +40,22 @@ class PairTableError(ValueError):
     """The stored table breaks one of its rules."""
 
 
-def check_pair_counts(counts: DataFrame) -> None:
-    """Fail unless `product1_id < product2_id`, counts are at least 1 and each pair appears once."""
-    bad = counts.where(
-        (F.col("product1_id") >= F.col("product2_id"))
-        | (F.col("co_purchase_count") < 1)
-        | F.col("product1_id").isNull()
-        | F.col("product2_id").isNull()
-        | F.col("co_purchase_count").isNull()
-    ).limit(1)
-    if bad.count():
-        raise PairTableError(f"pair-count rule broken by {bad.first()}")
-    repeated = counts.groupBy(*PAIR_KEY).count().where(F.col("count") > 1).limit(1)
-    if repeated.count():
-        raise PairTableError(f"pair stored twice: {repeated.first()}")
+def _write_checked(counts: DataFrame, path: str) -> None:
+    """Write counts to `path`; fail unless `product1_id < product2_id`, counts are at least 1 and each pair appears once.
+
+    The rules are checked on the rows while they are written.  Counts that come from
+    a grouping by pair are already dealt by it, so this shuffles nothing again.
+    """
+    pairs = counts.groupBy(*PAIR_KEY).agg(F.min("co_purchase_count").cast("long").alias("co_purchase_count"), F.count("*").alias("rows"), F.count("co_purchase_count").alias("filled"))
+    kept = (F.col("product1_id") < F.col("product2_id")) & (F.col("co_purchase_count") >= 1) & (F.col("filled") == F.col("rows"))
+    example = lambda wrong: F.max(F.when(wrong, F.to_json(F.struct(*PAIR_KEY, "co_purchase_count"))))
+    seen = Observation()
+    checked = pairs.observe(seen, example(~F.coalesce(kept, F.lit(False))).alias("broken"), example(F.col("rows") > 1).alias("repeated"))
+    checked.select(*PAIR_KEY, "co_purchase_count").write.parquet(path)
+    if seen.get.get("broken"):
+        raise PairTableError(f"pair-count rule broken by {seen.get['broken']}")
+    if seen.get.get("repeated"):
+        raise PairTableError(f"pair stored twice: {seen.get['repeated']}")
 
 
 class PairCountTable:
@@ -98,11 +100,10 @@ class PairCountTable:
         return reduce(DataFrame.unionByName, parts).groupBy(*PAIR_KEY).agg(F.sum("co_purchase_count").alias("co_purchase_count"))
 
     def _commit(self, counts: DataFrame, batch_id: str, kind: str) -> None:
-        """Write the counts once, check what was written, then record it."""
+        """Write the counts, checking them on the way, then record the version."""
         version = self.version() + 1
         name = f"v{version:06d}-{uuid.uuid4().hex}"
-        counts.select(*PAIR_KEY, F.col("co_purchase_count").cast("long")).write.parquet(f"{self.path}/versions/{name}")
-        check_pair_counts(self._read_version(name))
+        _write_checked(counts, f"{self.path}/versions/{name}")
         record = self.spark.createDataFrame([(version, batch_id, kind, name)], _RECORD)
         record.coalesce(1).write.parquet(f"{self.path}/_commits/{name}")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketpairs.operators.pairs import co_purchase_counts, pairs_with_new_items
-from basketpairs.plans.pair_table import PairCountTable
+from basketpairs.plans.pair_table import PairCountTable, PairTableError
 from basketpairs.streaming import jobs as S
 from basketpairs.streaming.state import basket_changes
 
@@ -123,6 +123,18 @@ def test_stored_table_rules_are_checked(spark, workdir):
         raise AssertionError("a mirrored pair was accepted")
 
 
+@pytest.mark.parametrize("rows, message", [([(1, 2, 1), (1, 2, 3)], "stored twice"), ([(1, 2, None)], "rule broken"), ([(None, 2, 1)], "rule broken"), ([(1, 2, 0)], "rule broken")])
+def test_counts_are_checked_while_written(spark, workdir, monkeypatch, rows, message):
+    table = PairCountTable(spark, f"{workdir}/table")
+    table.create(spark.createDataFrame([], PAIR_COUNTS))
+    with monkeypatch.context() as patched:
+        patched.setattr(PairCountTable, "_read_version", None)  # a merge that read its batch again would fail
+        with pytest.raises(PairTableError, match=message):
+            table.merge(spark.createDataFrame(rows, PAIR_COUNTS), "bad")
+        assert table.merge(spark.createDataFrame([(1, 2, 1)], PAIR_COUNTS), "good")
+    assert [tuple(r) for r in table.read().collect()] == [(1, 2, 1)]
+
+
 def test_stream_dedup(spark, workdir):
     out = f"{workdir}/dedup"
     _run_in_two_parts(spark, workdir, lambda src: S.stream_dedup_purchases(spark, src, f"{workdir}/ck", out))
